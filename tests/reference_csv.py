@@ -1,0 +1,60 @@
+"""Plain-Python statement of the landing rules, used as the brute-force check of the Spark jobs."""
+
+from __future__ import annotations
+
+import csv
+import io
+import re
+
+import pyarrow.parquet as pq
+
+HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+FIELDS = ["invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"]
+
+
+def glob_re(glob: str) -> re.Pattern:
+    out = "".join("[^/]*" if c == "*" else "[^/]" if c == "?" else re.escape(c) for c in glob)
+    return re.compile("^" + out + "$")
+
+
+def files(path: str) -> list[dict]:
+    return pq.read_table(path).to_pylist()
+
+
+def decode(body: bytes) -> str:
+    return body.decode("utf-8", errors="ignore").replace("�", "")
+
+
+def latest(rows: list[dict], glob: str = "incoming/user_purchase_*.csv") -> list[dict]:
+    pat = glob_re(glob)
+    best: dict[str, dict] = {}
+    for r in rows:
+        if pat.match(r["file_key"]) and (r["file_key"] not in best or r["landed_at"] > best[r["file_key"]]["landed_at"]):
+            best[r["file_key"]] = r
+    return list(best.values())
+
+
+def records(text: str):
+    """(row_no, fields) for each data row of a decoded body, or None when the header is not the declared one."""
+    first, _, rest = text.partition("\n")
+    if first.rstrip("\r").removeprefix("﻿") != HEADER:
+        return None
+    out = []
+    n = 0
+    for rec in csv.reader(io.StringIO(rest, newline="")):
+        if not rec or (len(rec) == 1 and rec[0] != "" and rec[0].strip(" \t") == ""):
+            continue
+        n += 1
+        out.append((n, rec))
+    return out
+
+
+def scan(rows: list[dict]) -> list[tuple]:
+    out = []
+    for f in latest(rows):
+        recs = records(decode(f["body"]))
+        for n, rec in recs or []:
+            vals = [(rec[i] if i < len(rec) else None) for i in range(8)]
+            vals = [None if v == "" else v for v in vals]
+            out.append((f["file_key"], n, *vals))
+    return out
