@@ -58,3 +58,105 @@ def scan(rows: list[dict]) -> list[tuple]:
             vals = [None if v == "" else v for v in vals]
             out.append((f["file_key"], n, *vals))
     return out
+
+
+# --- loader rules ------------------------------------------------------------------
+
+import datetime as _dt
+from decimal import ROUND_HALF_UP, Decimal
+
+TOKENS = {"", "NA", "N/A", "NULL", "null", "NaN", "nan"}
+WIDTHS = {"invoice_no": 10, "stock_code": 20, "description": 70, "customer_id": 10, "country": 30}
+
+
+def quantity(v):
+    t = v.strip(" ")
+    if re.fullmatch(r"[+-]?[0-9]+", t) and -(2**31) <= int(t) < 2**31:
+        return int(t)
+    return None
+
+
+def price(v):
+    t = v.strip(" ")
+    if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t):
+        d = Decimal(t).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        if abs(d) < Decimal(10) ** 14:
+            return d
+    return None
+
+
+def when(v):
+    t = v.strip(" ")
+    m = re.fullmatch(r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})", t)
+    parts = None
+    if m:
+        mo, d, y, h, mi = map(int, m.groups())
+        parts = (y, mo, d, h, mi, 0)
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})", t)
+    if m:
+        parts = tuple(map(int, m.groups()))
+    if parts is None:
+        return None
+    try:
+        return _dt.datetime(*parts)
+    except ValueError:
+        return None
+
+
+def check(rec, fill=True, integer_ids=False):
+    """(typed tuple or None, reason) for one parsed record."""
+    vals = [(rec[i] if i < len(rec) else None) for i in range(8)]
+    vals = [None if (v is None or v in TOKENS) else v for v in vals]
+    f = dict(zip(FIELDS, vals))
+    reason = None
+    if len(rec) > 8:
+        reason = "fields"
+    elif f["quantity"] is not None and quantity(f["quantity"]) is None:
+        reason = "quantity"
+    elif f["unit_price"] is not None and price(f["unit_price"]) is None:
+        reason = "unit_price"
+    elif f["invoice_date"] is not None and when(f["invoice_date"]) is None:
+        reason = "invoice_date"
+    else:
+        for c, w in WIDTHS.items():
+            if integer_ids and c == "customer_id":
+                continue
+            if f[c] is not None and len(f[c]) > w:
+                reason = "width:" + c
+                break
+    cid = f["customer_id"]
+    if integer_ids:
+        if cid is not None and cid.strip(" ") != "":
+            t = cid.strip(" ")
+            ok = re.fullmatch(r"[+-]?[0-9]+", t) and -(2**63) <= int(t) < 2**63
+            if not ok and reason is None:
+                reason = "customer_id"
+            cid = int(t) if ok else None
+        else:
+            cid = None
+    elif fill and cid is None:
+        cid = ""
+    desc = f["description"]
+    if fill and desc is None:
+        desc = ""
+    typed = (
+        f["invoice_no"], f["stock_code"], desc,
+        None if f["quantity"] is None else quantity(f["quantity"]),
+        None if f["invoice_date"] is None else when(f["invoice_date"]),
+        None if f["unit_price"] is None else price(f["unit_price"]),
+        cid, f["country"],
+    )
+    return typed, reason
+
+
+def load(rows: list[dict], glob: str = "incoming/user_purchase_*.csv", fill=True, integer_ids=False):
+    """(loaded rows ordered by file_key, row_no; rejected (file_key, row_no, reason))."""
+    good, bad = [], []
+    for fobj in sorted(latest(rows, glob), key=lambda r: r["file_key"]):
+        for n, rec in records(decode(fobj["body"])) or []:
+            typed, reason = check(rec, fill, integer_ids)
+            if reason:
+                bad.append((fobj["file_key"], n, reason))
+            else:
+                good.append(typed)
+    return good, bad
