@@ -77,9 +77,15 @@ METRIC_SCHEMA = T.StructType(
     ]
 )
 
-# Column list used to create JDBC purchase tables: widths are enforced by the
-# database, as in the original relational target.
-JDBC_PURCHASE_COLUMNS = (
-    "invoice_no VARCHAR(10), stock_code VARCHAR(20), description VARCHAR(70), "
-    "customer_id VARCHAR(10), country VARCHAR(30)"
-)
+
+def jdbc_text_columns(text_type: str = "VARCHAR") -> str:
+    """Column types for creating JDBC purchase tables: the text widths, enforced by the database.
+
+    ``text_type`` is the database's bounded text type: VARCHAR for most
+    databases; embedded Derby needs CLOB, since Spark binds null strings as
+    CLOB there.
+    """
+    return ", ".join(f"{c} {text_type}({w})" for c, w in WIDTHS.items())
+
+
+JDBC_PURCHASE_COLUMNS = jdbc_text_columns()
