@@ -50,34 +50,21 @@ def parse_unit_price(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(PRICE_TYPE))
 
 
-def _part(t: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(t, pattern, idx).try_cast("int")
-
-
-def _make_ts(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
-    in_range = h.between(0, 23) & mi.between(0, 59) & s.between(0, 59)
-    return F.when(in_range, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
-
-
 def parse_mdy_time(c: Column | str) -> Column:
-    """Trimmed text read as M/d/yyyy H:mm (zone-less), else null."""
+    """Trimmed text read as M/d/yyyy H:mm (zone-less), else null.
+
+    The text is rewritten to ISO order with one regex replacement and cast;
+    the cast rejects impossible dates and times (13/45/2021, 2/30, 24:00).
+    """
     t = F.trim(_col(c))
-    ts = _make_ts(
-        _part(t, MDY_TIME, 3),
-        _part(t, MDY_TIME, 1),
-        _part(t, MDY_TIME, 2),
-        _part(t, MDY_TIME, 4),
-        _part(t, MDY_TIME, 5),
-        F.lit(0),
-    )
-    return F.when(t.rlike(MDY_TIME), ts)
+    iso = F.regexp_replace(t, MDY_TIME, "$3-$1-$2 $4:$5:00")
+    return F.when(t.rlike(MDY_TIME), iso.try_cast("timestamp_ntz"))
 
 
 def parse_iso_time(c: Column | str) -> Column:
     """Trimmed text read as yyyy-MM-dd HH:mm:ss (zone-less), else null."""
     t = F.trim(_col(c))
-    ts = _make_ts(*(_part(t, ISO_TIME, i) for i in range(1, 7)))
-    return F.when(t.rlike(ISO_TIME), ts)
+    return F.when(t.rlike(ISO_TIME), t.try_cast("timestamp_ntz"))
 
 
 def parse_invoice_date(c: Column | str) -> Column:
