@@ -17,7 +17,7 @@ from basketry.functions.typing import (
     parse_unit_price,
 )
 from basketry.schemas import FIELDS, MISSING_TOKENS, WIDTHS
-from basketry.session import read_table
+from basketry.session import read_table, spread
 
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
 _LINE_COLUMNS = ["file_key", "line_no", *FIELDS]
@@ -127,6 +127,7 @@ def coerce_purchase_types(lines: DataFrame) -> DataFrame:
     """Typed quantity, invoice_date and unit_price plus ``bad_fields``: which casts failed."""
     q, p, d = F.col("quantity"), F.col("unit_price"), F.col("invoice_date")
     tq, tp, td = parse_quantity(q), parse_unit_price(p), parse_invoice_date(d)
+    lines = spread(lines)
     flags = F.array(
         F.when(_failed(q, tq), F.lit("quantity")),
         F.when(_failed(p, tp), F.lit("unit_price")),
@@ -207,7 +208,7 @@ def reject_bad_purchase_rows(lines: DataFrame) -> DataFrame:
     """file_key, line_no, reason, value for every line that cannot be stored; repeats kept."""
     nulled = {f: missing_to_null(F.col(f)) for f in FIELDS}
     reason, value = reject_reasons(nulled)
-    out = lines.select("file_key", "line_no", reason.alias("reason"), value.alias("value"))
+    out = spread(lines).select("file_key", "line_no", reason.alias("reason"), value.alias("value"))
     return out.where(F.col("reason").isNotNull())
 
 

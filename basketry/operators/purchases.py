@@ -27,7 +27,7 @@ from basketry.functions.typing import (
     parse_unit_price,
 )
 from basketry.schemas import FIELDS
-from basketry.session import read_table
+from basketry.session import read_table, spread
 
 SPEND_TYPE = "decimal(38,4)"
 
@@ -53,6 +53,8 @@ valid AS (
 
 def typed_lines(lines: DataFrame, with_date: bool = False) -> DataFrame:
     """Lines with quantity (int) and unit_price (decimal(18,4)) typed, optionally invoice_date."""
+    if with_date:
+        lines = spread(lines)
     out = lines.withColumn("quantity", parse_quantity("quantity")).withColumn(
         "unit_price", parse_unit_price("unit_price")
     )
@@ -436,7 +438,8 @@ FROM l GROUP BY file_key
 
 def late_purchase_lines(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, dated lines, lines landing over 7 days after invoice, worst lag in days."""
-    t = lines.select("file_key", "landed_at", parse_invoice_date("invoice_date").alias("invoice_date"))
+    t = spread(lines.select("file_key", "landed_at", "invoice_date"))
+    t = t.select("file_key", "landed_at", parse_invoice_date("invoice_date").alias("invoice_date"))
     lag_s = F.timestamp_diff("SECOND", F.col("invoice_date"), F.col("landed_at"))
     t = t.withColumn("lag_s", lag_s)
     return t.groupBy("file_key").agg(

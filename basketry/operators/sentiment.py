@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.text import tokens
-from basketry.session import read_table
+from basketry.session import read_table, spread
 
 NUM_FEATURES = 1 << 16
 HOLD_OUT_MODULUS = 5
@@ -27,7 +27,7 @@ HOLD_OUT_MODULUS = 5
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review_id (rows sharing an id are copies)."""
-    return reviews.dropDuplicates(["review_id"])
+    return spread(reviews).dropDuplicates(["review_id"])
 
 
 def _with_tokens(df: DataFrame) -> DataFrame:

@@ -19,6 +19,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` split over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    Called where costly per-row work starts (parsing CSV bodies, reading
+    invoice times, tokenising reviews).  A table stored as one large row
+    group is read by a single task, so that work would run on one core; such
+    an input is redistributed round-robin.  A table that already has enough
+    splits, as any large table does, and any streaming frame are returned
+    unchanged, so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, setting it only when unset."""
     sc = spark.sparkContext
