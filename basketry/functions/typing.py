@@ -87,12 +87,12 @@ def has_customer(c: Column | str) -> Column:
 
 
 def is_valid_purchase(customer_id: Column | str, quantity: Column | str, unit_price: Column | str) -> Column:
-    """A purchase line counts as spend: a customer, quantity > 0 and price > 0."""
-    return (
-        has_customer(customer_id)
-        & (_col(quantity) > 0)
-        & (_col(unit_price) > 0)
-    ).eqNullSafe(F.lit(True))
+    """A purchase line counts as spend: a customer, quantity > 0 and price > 0.
+
+    Null (an untyped quantity or price) filters like false.  The plain
+    conjunction lets Catalyst push ``IsNotNull(customer_id)`` into the scan.
+    """
+    return has_customer(customer_id) & (_col(quantity) > 0) & (_col(unit_price) > 0)
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:
