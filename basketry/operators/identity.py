@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import normal_customer_id
 from basketry.functions.typing import has_customer
+from basketry.operators.purchases import TYPED_LINES_SQL, valid_lines
 from basketry.session import checkpoint_root, read_table
 
 CUSTOMER_ID_VARIANTS_SQL = """
@@ -117,3 +118,65 @@ def customers_linked_by_invoice(lines: DataFrame) -> DataFrame:
 
 def run_customers_linked_by_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers_linked_by_invoice(read_table(spark, tables_dir, "purchase_lines"))
+
+
+# --- reports over merged spellings ------------------------------------------------
+
+MERGED_CUSTOMER_SPEND_SQL = f"""
+WITH {TYPED_LINES_SQL},
+n AS (SELECT regexp_replace(trim(customer_id), '^0+', '') AS norm_id, customer_id, qty * price AS amount FROM valid)
+SELECT norm_id, CAST(SUM(amount) AS DECIMAL(38,4)) AS amount_spent, COUNT(*) AS lines,
+       COUNT(DISTINCT customer_id) AS spellings
+FROM n WHERE norm_id <> '' GROUP BY norm_id
+"""
+
+
+def merged_customer_spend(lines: DataFrame) -> DataFrame:
+    """Spend per customer once id spellings are merged (blanks trimmed, leading zeros removed).
+
+    The exact-text reports count '012345', '12345' and '12345 ' as three
+    customers; this one counts them as one and says how many spellings it
+    merged.  Ids whose normal form is empty ('0', '  ') are left out.
+    """
+    v = valid_lines(lines).withColumn("norm_id", normal_customer_id("customer_id")).where(F.col("norm_id") != "")
+    return v.groupBy("norm_id").agg(
+        F.sum("amount").cast("decimal(38,4)").alias("amount_spent"),
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("customer_id").alias("spellings"),
+    )
+
+
+def run_merged_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merged_customer_spend(read_table(spark, tables_dir, "purchase_lines"))
+
+
+COUNTRY_SPELLINGS_SQL = r"""
+WITH c AS (SELECT country, COUNT(*) AS n FROM purchase_lines WHERE country IS NOT NULL GROUP BY country),
+k AS (SELECT upper(regexp_replace(trim(country), '\s+', ' ', 'g')) AS country_key, country, n FROM c)
+SELECT country_key, list_sort(list(country)) AS spellings, SUM(n) AS lines
+FROM k WHERE country_key <> '' GROUP BY country_key HAVING COUNT(*) >= 2
+"""
+
+
+def country_key(c) -> F.Column:
+    """Country text upper-cased, trimmed, inner runs of blanks made one space."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.upper(F.regexp_replace(F.trim(col), r"\s+", " "))
+
+
+def country_spellings(lines: DataFrame) -> DataFrame:
+    """Country texts that differ only in case or blanks: the common key, its spellings and lines.
+
+    Counting per exact text first keeps the per-key lists down to the
+    handful of spellings, whatever the number of lines.
+    """
+    counts = lines.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("n"))
+    keyed = counts.withColumn("country_key", country_key("country")).where(F.col("country_key") != "")
+    per_key = keyed.groupBy("country_key").agg(
+        F.sort_array(F.collect_list("country")).alias("spellings"), F.sum("n").alias("lines")
+    )
+    return per_key.where(F.size("spellings") >= 2)
+
+
+def run_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_spellings(read_table(spark, tables_dir, "purchase_lines"))

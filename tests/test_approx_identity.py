@@ -131,3 +131,17 @@ def test_components_of_a_long_chain(spark):
     )
     comp = identity.connected_components(nodes, edges).collect()
     assert {r.component for r in comp} == {"0000"} and len(comp) == n
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "run,sql",
+    [
+        (identity.run_merged_customer_spend, identity.MERGED_CUSTOMER_SPEND_SQL),
+        (identity.run_country_spellings, identity.COUNTRY_SPELLINGS_SQL),
+    ],
+    ids=["merged_customer_spend", "country_spellings"],
+)
+def test_merged_spelling_reports(spark, sf, run, sql):
+    d = _dir(sf)
+    assert_same(run(spark, d), duck(d), sql)
