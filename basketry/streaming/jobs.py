@@ -9,9 +9,12 @@ input.  Outputs are exactly-once:
 
 - stateless jobs append to a Parquet file sink, whose commit log makes
   each micro-batch visible exactly once;
-- aggregations run in complete mode and overwrite their output folder with
-  the whole current result from ``foreachBatch`` (rewriting the same batch
-  after a failure gives the same result);
+- per-customer aggregations run in update mode: each trigger emits the new
+  totals of the customers it changed, and ``foreachBatch`` merges them into
+  an output table bucketed by a hash of the key, rewriting only the buckets
+  it touched (totals, not deltas, so replaying a batch changes nothing);
+- small aggregations (one row per day) run in complete mode and overwrite
+  their output folder with the whole current result;
 - file ingestion writes each micro-batch to its own ``batch_id`` partition
   with dynamic overwrite, so a replayed batch replaces its own output.
 
@@ -64,6 +67,41 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
+OUTPUT_BUCKETS = 64
+
+
+def merge_by_key(
+    batch: DataFrame, batch_id: int, output: str, key: str, buckets: int = OUTPUT_BUCKETS
+) -> None:
+    """Upsert ``batch`` (one row per key, current values) into the bucketed table at ``output``.
+
+    Rows of the touched buckets are read (partition pruning skips the
+    rest), the keys in ``batch`` are replaced, and the touched buckets are
+    written back with dynamic partition overwrite.  The merged buckets are
+    materialised in the checkpoint folder first, because a job may not
+    overwrite files it is still reading.
+    """
+    spark = batch.sparkSession
+    updates = batch.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))).persist()
+    try:
+        touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        schema = updates.schema
+        existing = tables.read_or_empty(spark, output, schema).where(F.col("bucket").isin(touched))
+        kept = existing.join(updates.select(key), key, "left_anti")
+        merged = kept.unionByName(updates).checkpoint(eager=True)
+        tables.replace_partitions(merged, output, ["bucket"])
+    finally:
+        updates.unpersist()
+
+
+def read_merged(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """The current rows of a bucketed output table, without the bucket column."""
+    full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+    return tables.read_or_empty(spark, output, full).drop("bucket")
+
+
 def _overwrite_each_batch(output: str):
     def write(batch: DataFrame, _batch_id: int) -> None:
         tables.replace_table(batch, output)
@@ -74,10 +112,24 @@ def _overwrite_each_batch(output: str):
 # --- aggregations ----------------------------------------------------------------
 
 
+CUSTOMER_SPEND_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("amount_spent", T.DecimalType(38, 4)),
+        T.StructField("lines", T.LongType()),
+    ]
+)
+
+
 def stream_customer_spend(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``output`` equal to customer_spend over every purchase line landed so far."""
+    """Keep ``output`` equal to customer_spend over every purchase line landed so far.
+
+    Read the result with ``read_merged(spark, output, CUSTOMER_SPEND_SCHEMA)``.
+    """
     agg = customer_spend(lines)
-    writer = agg.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(output))
+    writer = agg.writeStream.outputMode("update").foreachBatch(
+        lambda b, i: merge_by_key(b, i, output, "customer_id")
+    )
     return _start(writer, checkpoint, trigger)
 
 
@@ -172,12 +224,18 @@ def metric_from_state(state: DataFrame, run_date) -> DataFrame:
 def stream_user_behavior_metric(
     lines: DataFrame, flags: DataFrame, run_date, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep ``output`` equal to the behaviour metric over both streams read so far."""
+    """Keep ``output`` equal to the behaviour metric over both streams read so far.
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        tables.replace_table(metric_from_state(batch, run_date), output)
+    A customer enters the metric once both sides have been seen and never
+    leaves it (the counts only grow), so merging each trigger's changed
+    customers is enough.  Read the result with
+    ``read_merged(spark, output, METRIC_SCHEMA)``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_by_key(metric_from_state(batch, run_date), batch_id, output, "cid")
 
-    writer = behaviour_state(lines, flags).writeStream.outputMode("complete").foreachBatch(write)
+    writer = behaviour_state(lines, flags).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger)
 
 
