@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal as D
+
 from basketry.session import scratch_path
 from basketry.streaming import jobs
 
@@ -14,9 +16,9 @@ def _rows(spark, out):
 
 def test_merge_upserts_and_replays_are_idempotent(spark):
     out = scratch_path(spark, "merge")
-    first = spark.createDataFrame([("a", 1, 1), ("b", 2, 1), ("c", 3, 1)], SCHEMA)
+    first = spark.createDataFrame([("a", D(1), 1), ("b", D(2), 1), ("c", D(3), 1)], SCHEMA)
     jobs.merge_by_key(first, 0, out, "customer_id", buckets=4)
-    second = spark.createDataFrame([("b", 5, 2), ("d", 7, 1)], SCHEMA)
+    second = spark.createDataFrame([("b", D(5), 2), ("d", D(7), 1)], SCHEMA)
     jobs.merge_by_key(second, 1, out, "customer_id", buckets=4)
     want = [("a", 1, 1), ("b", 5, 2), ("c", 3, 1), ("d", 7, 1)]
     got = [(k, int(v), n) for k, v, n in _rows(spark, out)]
