@@ -36,7 +36,7 @@ def test_report_matches_sql(spark, sf001, run, sql):
 
 
 def test_user_behavior_metric(spark, sf001):
-    sql = metric.USER_BEHAVIOR_METRIC_SQL.replace("{run_date}", metric.DEFAULT_RUN_DATE.isoformat())
+    sql = metric.USER_BEHAVIOR_METRIC_SQL
     assert_same(metric.run_user_behavior_metric(spark, sf001), duck(sf001), sql)
 
 
