@@ -7,8 +7,8 @@ customer ids read as whole numbers, appends the rows to the target, and
 returns the whole target read back.  A missing key or an unmatched glob
 fails before the target is touched.
 
-Targets are either a Parquet table folder or a JDBC table; both are created
-from a column list when absent, and existing rows stay.
+Targets are a Parquet table folder, a qualified catalog table or a JDBC
+table; each is created from a column list when absent, and existing rows stay.
 """
 
 from __future__ import annotations
@@ -57,6 +57,29 @@ class ParquetTarget:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
+@dataclass
+class CatalogTarget:
+    """A qualified catalog table (``schema.table``) over Parquet files, created from a column list."""
+
+    spark: SparkSession
+    name: str
+    path: str
+    columns: str = TRANSFER_COLUMNS
+
+    def ensure(self) -> None:
+        if "." in self.name:
+            tables.create_database(self.spark, self.name.split(".", 1)[0])
+        tables.create_table_if_absent(self.spark, self.name, self.columns, self.path)
+
+    def append(self, df: DataFrame) -> None:
+        self.ensure()
+        names = T.StructType.fromDDL(self.columns).fieldNames()
+        df.select(*names).write.insertInto(self.name)
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+
 @dataclass
 class JdbcTarget:
     """A JDBC table, created when absent with the given text column types; appended in batches."""

@@ -59,3 +59,12 @@ def assert_same(spark_df, con, sql: str) -> None:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
     )
+
+
+def run_jdbc_ddl(spark, url: str, ddl: str) -> None:
+    """Run one DDL statement over JDBC from the driver (for embedded test databases)."""
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        conn.createStatement().execute(ddl)
+    finally:
+        conn.close()

@@ -6,13 +6,14 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.plans import load, transfer
 from basketry.session import read_table, scratch_path
 from basketry.sources import landing
 from tests import reference_csv as ref
 from tests.conftest import data_dir
-from tests.helpers import rows_of
+from tests.helpers import rows_of, run_jdbc_ddl
 
 
 def _dir(sf):
@@ -100,11 +101,16 @@ def test_purchase_file_audit(spark, sf):
     assert rows_of(load.run_purchase_file_audit(spark, d)) == want
 
 
+def _largest_key(files):
+    return landing.wildcard_all(files).orderBy(F.col("size_bytes").desc(), "file_key").first().file_key
+
+
 def test_transfer_appends_and_reads_back(spark, sf001):
     files = read_table(spark, sf001, "purchase_files")
-    key = landing.wildcard_first(files).first().file_key
+    key = _largest_key(files)
     raw = [r for r in ref.files(os.path.join(sf001, "purchase_files.parquet")) if r["file_key"] == key]
     good, _ = ref.load(raw, glob=key, fill=False, integer_ids=True)
+    assert good
     target = transfer.ParquetTarget(spark, scratch_path(spark, "target"))
     once = transfer.transfer_purchases_csv(files, key, target)
     assert rows_of(once) == Counter(good)
@@ -126,7 +132,26 @@ def test_transfer_wildcard_all(spark, sf001):
 def test_transfer_into_jdbc_table(spark, sf001):
     # An in-memory Derby database that only this test process sees.
     files = read_table(spark, sf001, "purchase_files")
-    key = landing.wildcard_first(files).first().file_key
-    target = transfer.JdbcTarget(spark, "jdbc:derby:memory:transfer_test;create=true", "PURCHASES_T")
+    key = _largest_key(files)
+    url = "jdbc:derby:memory:transfer_test;create=true"
+    # Derby takes Spark's null strings only into CLOB columns; CLOB(n) keeps the widths.
+    run_jdbc_ddl(
+        spark,
+        url,
+        'CREATE TABLE PURCHASES_T ("invoice_no" CLOB(10), "stock_code" CLOB(20), "description" CLOB(70), '
+        '"quantity" INTEGER, "invoice_date" TIMESTAMP, "unit_price" DECIMAL(18,4), "customer_id" BIGINT, '
+        '"country" CLOB(30))',
+    )
+    target = transfer.JdbcTarget(spark, url, "PURCHASES_T")
+    first = transfer.transfer_purchases_csv(files, key, target).count()
+    assert transfer.transfer_purchases_csv(files, key, target).count() == 2 * first
+
+
+def test_transfer_into_catalog_table(spark, sf001):
+    files = read_table(spark, sf001, "purchase_files")
+    key = _largest_key(files)
+    target = transfer.CatalogTarget(spark, "bootcamp.purchases_t", scratch_path(spark, "catalog-target"))
     first = transfer.transfer_purchases_csv(files, key, target).count()
+    assert first > 0
     assert transfer.transfer_purchases_csv(files, key, target).count() == 2 * first
+    assert spark.table("bootcamp.purchases_t").schema["customer_id"].dataType.typeName() == "long"
