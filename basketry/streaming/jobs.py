@@ -91,7 +91,8 @@ def merge_by_key(
         existing = tables.read_or_empty(spark, output, schema).where(F.col("bucket").isin(touched))
         kept = existing.join(updates.select(key), key, "left_anti")
         merged = kept.unionByName(updates).checkpoint(eager=True)
-        tables.replace_partitions(merged, output, ["bucket"])
+        # One file per touched bucket, so the table does not fill with small files.
+        tables.replace_partitions(merged.repartition("bucket"), output, ["bucket"])
     finally:
         updates.unpersist()
 
