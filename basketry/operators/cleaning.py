@@ -20,7 +20,6 @@ from basketry.schemas import FIELDS, MISSING_TOKENS, WIDTHS
 from basketry.session import read_table, spread
 
 _TOKENS_SQL = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
-_LINE_COLUMNS = ["file_key", "line_no", *FIELDS]
 
 
 def _map_fields(lines: DataFrame, fn) -> DataFrame:

@@ -9,7 +9,6 @@ from collections import Counter
 import pytest
 
 from basketry.plans import ingest
-from basketry.session import read_table
 from basketry.sources import csv_files, landing
 from tests import reference_csv as ref
 from tests.helpers import rows_of
