@@ -27,7 +27,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     group is read by a single task, so that work would run on one core; such
     an input is redistributed round-robin.  A table that already has enough
     splits, as any large table does, and any streaming frame are returned
-    unchanged, so this never adds a shuffle at scale.
+    unchanged, so this never adds a shuffle at scale.  Give it frames that
+    are still a (filtered, projected) scan: counting the partitions of a
+    plan with shuffles would run those shuffles first.
     """
     if df.isStreaming:
         return df
