@@ -67,7 +67,9 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-OUTPUT_BUCKETS = 64
+# Buckets of the merged per-customer outputs.  Each trigger rewrites the buckets
+# it touched, so size this so that one bucket is about a file's worth of rows.
+OUTPUT_BUCKETS = 16
 
 
 def merge_by_key(
@@ -77,9 +79,10 @@ def merge_by_key(
 
     Rows of the touched buckets are read (partition pruning skips the
     rest), the keys in ``batch`` are replaced, and the touched buckets are
-    written back with dynamic partition overwrite.  The merged buckets are
-    materialised in the checkpoint folder first, because a job may not
-    overwrite files it is still reading.
+    written back with dynamic partition overwrite.  The job reads the very
+    buckets it replaces; that is safe because the new files are staged and
+    the old ones only replaced when the job commits, so a retried task
+    still reads the old files.
     """
     spark = batch.sparkSession
     updates = batch.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))).persist()
@@ -90,7 +93,7 @@ def merge_by_key(
         schema = updates.schema
         existing = tables.read_or_empty(spark, output, schema).where(F.col("bucket").isin(touched))
         kept = existing.join(updates.select(key), key, "left_anti")
-        merged = kept.unionByName(updates).checkpoint(eager=True)
+        merged = kept.unionByName(updates)
         # One file per touched bucket, so the table does not fill with small files.
         tables.replace_partitions(merged.repartition("bucket"), output, ["bucket"])
     finally:
@@ -122,14 +125,16 @@ CUSTOMER_SPEND_SCHEMA = T.StructType(
 )
 
 
-def stream_customer_spend(lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_customer_spend(
+    lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, buckets: int = OUTPUT_BUCKETS
+) -> StreamingQuery:
     """Keep ``output`` equal to customer_spend over every purchase line landed so far.
 
     Read the result with ``read_merged(spark, output, CUSTOMER_SPEND_SCHEMA)``.
     """
     agg = customer_spend(lines)
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: merge_by_key(b, i, output, "customer_id")
+        lambda b, i: merge_by_key(b, i, output, "customer_id", buckets)
     )
     return _start(writer, checkpoint, trigger)
 
@@ -223,7 +228,13 @@ def metric_from_state(state: DataFrame, run_date) -> DataFrame:
 
 
 def stream_user_behavior_metric(
-    lines: DataFrame, flags: DataFrame, run_date, output: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame,
+    flags: DataFrame,
+    run_date,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    buckets: int = OUTPUT_BUCKETS,
 ) -> StreamingQuery:
     """Keep ``output`` equal to the behaviour metric over both streams read so far.
 
@@ -234,7 +245,7 @@ def stream_user_behavior_metric(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(metric_from_state(batch, run_date), batch_id, output, "cid")
+        merge_by_key(metric_from_state(batch, run_date), batch_id, output, "cid", buckets)
 
     writer = behaviour_state(lines, flags).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger)
