@@ -1,7 +1,7 @@
 """Command line: list the jobs, or run one over a folder of tables and write its result.
 
     python -m basketry list
-    spark-submit --py-files basketry.zip -m basketry run customer_spend s3a://bucket/tables \\
+    spark-submit --py-files basketry.zip basketry/cli.py run customer_spend s3a://bucket/tables \\
         --output s3a://bucket/reports/customer_spend
 
 Every ``run_<name>(spark, tables_dir)`` function of the job modules is a job
