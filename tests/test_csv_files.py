@@ -10,7 +10,7 @@ import pytest
 
 from basketry.plans import ingest
 from basketry.sources import csv_files, landing
-from tests import reference_csv as ref
+from tests import python_rules as ref
 from tests.helpers import rows_of
 
 

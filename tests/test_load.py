@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketry.plans import load, transfer
 from basketry.session import read_table, scratch_path
 from basketry.sources import landing
-from tests import reference_csv as ref
+from tests import python_rules as ref
 from tests.conftest import data_dir
 from tests.helpers import rows_of, run_jdbc_ddl
 

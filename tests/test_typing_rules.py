@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from basketry.functions import typing as T
-from tests import reference_csv as ref
+from tests import python_rules as ref
 
 # Hand-picked edge cases plus random strings built from the characters that matter.
 EDGES = [
