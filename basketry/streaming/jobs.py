@@ -255,14 +255,32 @@ def stream_user_behavior_metric(
 
 
 def stream_dedup_purchase_lines(
-    lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Pass each (file_key, line_no) on once; later rows with a seen key are dropped.
 
     The seen keys are the operator's checkpointed state, so repeats seen
-    before a restart are still dropped after it.
+    before a restart are still dropped after it.  By default every key is
+    kept forever (exact for any arrival order).  With ``watermark_delay``
+    (e.g. ``"1 day"``) the key includes ``landed_at``, which all lines of a
+    file share, and keys of files older than the watermark leave the state;
+    lines arriving later than the delay behind the newest landing are then
+    dropped by the watermark, so choose it larger than the landing jitter.
     """
-    deduped = lines.dropDuplicates(["file_key", "line_no"])
+    if watermark_delay:
+        # Watermarks need a zoned timestamp; the zone-less landing time is only read for it.
+        timed = lines.withColumn("_landed", F.col("landed_at").cast("timestamp"))
+        deduped = (
+            timed.withWatermark("_landed", watermark_delay)
+            .dropDuplicates(["file_key", "line_no", "_landed"])
+            .drop("_landed")
+        )
+    else:
+        deduped = lines.dropDuplicates(["file_key", "line_no"])
     writer = deduped.writeStream.format("parquet").option("path", output).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
