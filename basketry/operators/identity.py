@@ -180,3 +180,38 @@ def country_spellings(lines: DataFrame) -> DataFrame:
 
 def run_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_spellings(read_table(spark, tables_dir, "purchase_lines"))
+
+
+INVOICE_CUSTOMER_CONFLICTS_SQL = """
+WITH p AS (
+  SELECT invoice_no, regexp_replace(trim(customer_id), '^0+', '') AS norm_id, COUNT(*) AS n
+  FROM purchase_lines
+  WHERE invoice_no IS NOT NULL AND customer_id IS NOT NULL AND length(customer_id) > 0
+  GROUP BY ALL)
+SELECT invoice_no, list_sort(list(norm_id)) AS customer_ids, SUM(n) AS lines
+FROM p WHERE norm_id <> '' GROUP BY invoice_no HAVING COUNT(*) >= 2
+"""
+
+
+def invoice_customer_conflicts(lines: DataFrame) -> DataFrame:
+    """Invoices whose lines name two or more different customers once id spellings are merged.
+
+    ``customer_ids`` are the normal forms (blanks trimmed, leading zeros
+    removed), sorted; ``lines`` counts the invoice's lines that carry one of
+    them.  Spellings of one id ('012345', '12345 ') do not conflict.
+    """
+    pairs = (
+        lines.where(F.col("invoice_no").isNotNull() & has_customer("customer_id"))
+        .select("invoice_no", normal_customer_id("customer_id").alias("norm_id"))
+        .where(F.col("norm_id") != "")
+        .groupBy("invoice_no", "norm_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_invoice = pairs.groupBy("invoice_no").agg(
+        F.count(F.lit(1)).alias("k"), F.sort_array(F.collect_list("norm_id")).alias("customer_ids"), F.sum("n").alias("lines")
+    )
+    return per_invoice.where(F.col("k") >= 2).select("invoice_no", "customer_ids", "lines")
+
+
+def run_invoice_customer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return invoice_customer_conflicts(read_table(spark, tables_dir, "purchase_lines"))

@@ -139,9 +139,23 @@ def test_components_of_a_long_chain(spark):
     [
         (identity.run_merged_customer_spend, identity.MERGED_CUSTOMER_SPEND_SQL),
         (identity.run_country_spellings, identity.COUNTRY_SPELLINGS_SQL),
+        (identity.run_invoice_customer_conflicts, identity.INVOICE_CUSTOMER_CONFLICTS_SQL),
     ],
-    ids=["merged_customer_spend", "country_spellings"],
+    ids=["merged_customer_spend", "country_spellings", "invoice_customer_conflicts"],
 )
 def test_merged_spelling_reports(spark, sf, run, sql):
     d = _dir(sf)
     assert_same(run(spark, d), duck(d), sql)
+
+
+def test_invoice_customer_conflicts_on_built_rows(spark):
+    # Made-up lines: spellings of one id, two different customers, and missing ids.
+    rows = [
+        ("A", "012345"), ("A", "12345 "), ("A", "12345"),
+        ("B", "100"), ("B", "200"), ("B", "0200"), ("B", None), ("B", ""),
+        ("C", None), ("C", "0"), ("C", "7"),
+        (None, "1"), (None, "2"),
+    ]
+    lines = spark.createDataFrame(rows, "invoice_no string, customer_id string")
+    got = {(r.invoice_no, tuple(r.customer_ids), r.lines) for r in identity.invoice_customer_conflicts(lines).collect()}
+    assert got == {("B", ("100", "200"), 3)}
