@@ -75,6 +75,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
 
+def _differ(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two distinct edge sets differ: one grouped +1/-1 sum, one shuffle, at most one row back."""
+    signed = a.select("u", "v", F.lit(1).alias("s")).unionByName(b.select("u", "v", F.lit(-1).alias("s")))
+    return bool(signed.groupBy("u", "v").agg(F.sum("s").alias("s")).where(F.col("s") != 0).take(1))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(node, component) with component = the smallest node of its connected component.
 
@@ -87,9 +93,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differ(current, nxt)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
