@@ -40,13 +40,19 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting it only when unset."""
+    """The shared checkpoint folder of the session.
+
+    A session without one gets a folder under its warehouse in local mode;
+    on a cluster that folder may lie on one machine, so there it is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = posixpath.join(warehouse, "_checkpoints")
     sc.setCheckpointDir(configured)
@@ -56,3 +62,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder (not created)."""
     return posixpath.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored once as Parquet in the shared folder and read back.
+
+    Cuts the lineage like a checkpoint, in compressed columns: later steps
+    read what they need, and a lost executor repeats none of the work.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
