@@ -4,10 +4,6 @@
 spellings that share an invoice.  It never pairs the ids of an invoice with
 each other: every invoice links its ids to the invoice's smallest id (a
 star), so edges grow with the rows, not with the square of an invoice's ids.
-Components are then found with the alternating large-star / small-star
-rounds of Kiveris et al. (2014), each a join and a grouped min, until no
-edge changes; a round checkpoints its edges to the shared checkpoint folder
-so lineage stays short and a lost executor costs one round.
 """
 
 from __future__ import annotations
@@ -17,8 +13,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import normal_customer_id
 from basketry.functions.typing import has_customer
+from basketry.operators.components import connected_components
 from basketry.operators.purchases import TYPED_LINES_SQL, valid_lines
-from basketry.session import checkpoint_root, read_table
+from basketry.session import read_table
 
 CUSTOMER_ID_VARIANTS_SQL = """
 WITH t AS (
@@ -55,57 +52,6 @@ def run_customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_id_variants(read_table(spark, tables_dir, "purchase_lines"), read_table(spark, tables_dir, "review_flags"))
 
 
-# --- connected components ---------------------------------------------------------
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node links its larger neighbours to the smallest of its neighbourhood (itself included)."""
-    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    larger = both.where(F.col("v") > F.col("u"))
-    return larger.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node links itself and its smaller neighbours to the smallest of them."""
-    oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    linked = oriented.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return linked.unionByName(own).where(F.col("u") != F.col("v")).distinct()
-
-
-def _differ(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two distinct edge sets differ: one grouped +1/-1 sum, one shuffle, at most one row back."""
-    signed = a.select("u", "v", F.lit(1).alias("s")).unionByName(b.select("u", "v", F.lit(-1).alias("s")))
-    return bool(signed.groupBy("u", "v").agg(F.sum("s").alias("s")).where(F.col("s") != 0).take(1))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) with component = the smallest node of its connected component.
-
-    ``nodes`` has one column ``node``; ``edges`` has ``u, v``.  Nodes without
-    edges are their own component.
-    """
-    checkpoint_root(nodes.sparkSession)
-    current = edges.where(F.col("u") != F.col("v")).select(
-        F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = _differ(current, nxt)
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every edge points from a node to its component's minimum.
-    labels = current.groupBy("u").agg(F.min("v").alias("component"))
-    return nodes.join(labels, nodes["node"] == labels["u"], "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
-
-
 def customers_linked_by_invoice(lines: DataFrame) -> DataFrame:
     """customer_id, component (smallest id of its component), size (ids in the component)."""
     pairs = (
