@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import language, lines, packing
+from basketry.llm import benchmarks, copies, language, lines, packing
 from basketry.session import read_table, written
 
 
@@ -22,13 +22,28 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keeps the document with the smallest doc_id of every group of near-duplicates."""
+    kept = copies.near_duplicates(docs).where("kept").select("doc_id")
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+
+def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drops documents that hold a benchmark item, a few edits included."""
+    found = benchmarks.find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of every remaining document and their places in sequences of 2048."""
     return packing.pack_documents(docs)
 
 
 STAGES = [
     ("language", keep_known_languages),
     ("repeated lines", drop_common_lines),
+    ("near duplicates", keep_one_of_each),
+    ("benchmarks", drop_benchmark_documents),
     ("packing", pack),
 ]
 
