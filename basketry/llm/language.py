@@ -25,7 +25,7 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Longest and shortest n-gram that an unseen word is looked up by; ^ and $ mark its ends.
 LONGEST, SHORTEST = 5, 1
 #: Words whose scores a task remembers before it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def n_grams(word: str, n: int) -> list[str]:
@@ -35,25 +35,37 @@ def n_grams(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language of words and of n-grams; rows of ``scores`` by word or ``#`` + n-gram."""
+    """Log frequencies per language: rows of ``scores``, by word and by n-gram."""
 
     languages: list[str]
-    entries: dict[str, int]
+    words: dict[str, int]
+    grams: dict[str, int]
     scores: np.ndarray
 
-    def word_score(self, word: str) -> np.ndarray:
-        row = self.entries.get(word)
-        if row is not None:
-            return self.scores[row]
+    def evidence(self, word: str) -> list[int]:
+        """Rows that speak for a word: its own, or those of its longest known n-grams; none if it has no known one."""
+        if word in self.words:
+            return [self.words[word]]
         for n in range(LONGEST, SHORTEST - 1, -1):
-            rows = [self.entries[g] for g in ("#" + g for g in n_grams(word, n)) if g in self.entries]
+            rows = [self.grams[gram] for gram in n_grams(word, n) if gram in self.grams]
             if rows:
-                return self.scores[rows].mean(axis=0)
-        return np.zeros(len(self.languages))
+                return rows
+        return []
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """One row of log frequencies per word, the mean of its evidence."""
+        rows = [self.evidence(word) for word in words]
+        many = np.fromiter(map(len, rows), np.int64, len(rows))
+        sums = np.zeros((len(words), len(self.languages)))
+        if many.any():
+            known = np.flatnonzero(many)
+            flat = np.fromiter((row for own in rows for row in own), np.int64, many.sum())
+            sums[known] = np.add.reduceat(self.scores[flat], np.cumsum(many[known]) - many[known])
+        return sums / np.maximum(many, 1)[:, None]
 
 
 def learn_languages(
-    labelled: DataFrame, max_docs: int = 20_000, max_words: int = 200_000, max_grams: int = 200_000
+    labelled: DataFrame, max_docs: int = 20_000, max_words: int = 100_000, max_grams: int = 100_000
 ) -> LanguageModel:
     """Word and n-gram log frequencies from rows of (doc_id, text, lang) with neither text nor lang null.
 
@@ -81,7 +93,7 @@ def learn_languages(
             for lang, word, count in zip(langs, words, counts, strict=True):
                 for k in range(SHORTEST, LONGEST + 1):
                     for gram in n_grams(word, k):
-                        found[lang, "#" + gram] += count
+                        found[lang, gram] += count
             return [k[0] for k in found], [k[1] for k in found], list(found.values())
 
         return compute
@@ -90,25 +102,21 @@ def learn_languages(
     words = emit_rows(sample, ["lang", "text"], schema, start).groupBy("lang", "entry").agg(F.sum("n").alias("n")).persist()
     pieces = emit_rows(words, ["lang", "entry", "n"], schema, grams).groupBy("lang", "entry").agg(F.sum("n").alias("n"))
 
-    def most_frequent(counts: DataFrame, limit: int) -> list:
-        by_entry = counts.groupBy("entry").agg(
-            F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("langs")
-        )
-        return by_entry.orderBy(F.desc("n"), "entry").limit(limit).collect()
+    languages = sorted(r["lang"] for r in words.select("lang").distinct().collect())
+
+    def most_frequent(counts: DataFrame, limit: int) -> tuple[dict[str, int], np.ndarray]:
+        """The most frequent entries, and their smoothed log frequency in each language."""
+        in_each = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(languages)]
+        by_entry = counts.groupBy("entry").agg(F.sum("n").alias("n"), *in_each)
+        table = by_entry.orderBy(F.desc("n"), "entry").limit(limit).toPandas()
+        seen = table[[f"n{k}" for k in range(len(languages))]].to_numpy(float) + 0.5
+        return {entry: at for at, entry in enumerate(table["entry"])}, np.log(seen / (seen.sum(axis=0) + 0.5))
 
-    totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    kept = [most_frequent(words, max_words), most_frequent(pieces, max_grams)]
+    known, word_scores = most_frequent(words, max_words)
+    grams_known, gram_scores = most_frequent(pieces, max_grams)
     words.unpersist()
-    languages = sorted(totals)
-    entries: dict[str, int] = {}
-    tables = []
-    for rows in kept:
-        counts = np.array([[r["langs"].get(lang, 0) for lang in languages] for r in rows], float).reshape(-1, len(languages))
-        mass = counts.sum(axis=0) + 0.5 * (len(rows) + 1)
-        tables.append(np.log((counts + 0.5) / mass))
-        for r in rows:
-            entries[r["entry"]] = len(entries)
-    return LanguageModel(languages, entries, np.vstack(tables))
+    grams_known = {gram: at + len(known) for gram, at in grams_known.items()}
+    return LanguageModel(languages, known, grams_known, np.vstack([word_scores, gram_scores]))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -123,28 +131,23 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def start():
         model = held.value
-        width = len(model.languages)
         rows: dict[str, int] = {}
-        table = np.zeros((1024, width))
-
-        def row_of(word: str) -> int:
-            nonlocal table
-            if len(rows) == len(table):
-                table = np.vstack([table, np.zeros_like(table)])
-            at = rows[word] = len(rows)
-            table[at] = model.word_score(word)
-            return at
+        table = np.zeros((0, len(model.languages)))
 
         def one(text: str | None) -> tuple[str, float]:
-            if not width or text is None:
-                return UNDETERMINED, 0.0
-            words = WORD.findall(text.lower())
-            if not words or not any(map(str.isalpha, text)):
+            nonlocal table
+            words = WORD.findall((text or "").lower())
+            if not words or not model.languages or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0
-            if len(rows) > REMEMBERED:
+            new = [word for word in dict.fromkeys(words) if word not in rows]
+            if len(rows) + len(new) > REMEMBERED:
                 rows.clear()
-            at = [rows[w] if w in rows else row_of(w) for w in words]
-            total = table[at].sum(axis=0)
+                new = list(dict.fromkeys(words))
+            if len(rows) + len(new) > len(table):
+                table = np.vstack([table, np.zeros((len(table) + len(new) + 1024, len(model.languages)))])
+            table[len(rows) : len(rows) + len(new)] = model.word_scores(new)
+            rows.update(zip(new, range(len(rows), len(rows) + len(new)), strict=True))
+            total = table[[rows[word] for word in words]].sum(axis=0)
             best = int(total.argmax())
             return model.languages[best], float(1 / np.exp(np.minimum(total - total[best], 0)).sum())
 

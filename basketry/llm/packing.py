@@ -16,6 +16,8 @@ from __future__ import annotations
 import array
 import bisect
 import os
+import re
+import unicodedata
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,32 +30,50 @@ CAPACITY = 2048
 #: Closes every document in the token stream.
 END_ID = 0
 #: Words whose token ids a task remembers before it starts over.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: A comma or full stop that follows another sign, with which it forms one token.
+_JOINED_SIGN = re.compile(r"(?:[^\w\s]|_)[,.](?=\s)")
 #: Documents tokenised at a time, to keep a task's memory small.
 SLICE = 256
 
 
-class WordTokens(dict):
-    """Token ids (little-endian unsigned 32-bit) of blank-separated words, remembered.
+def words_of(text: str | None) -> list[str]:
+    """Parts of a text that the tokenizer handles one by one: cut at blanks, and before commas and full stops.
+
+    Case is dropped first, as the tokenizer does.  Texts for which that could
+    change a token (signs in a row, decomposed letters, a capital sigma) are
+    only cut at blanks.
+    """
+    text = text or ""
+    if "\u03a3" in text or not unicodedata.is_normalized("NFC", text) or _JOINED_SIGN.search(text):
+        return text.replace("\n", " ").split(" ")
+    return text.lower().replace("\n", " ").replace(", ", " , ").replace(". ", " . ").split(" ")
+
+
+class WordTokens:
+    """Token ids (little-endian unsigned 32-bit) of texts, word by word.
 
     The tokenizer drops white space and never merges across it, so a text's ids
     are those of its words in order; most words of a text were seen before.
     """
 
     def __init__(self, tokenizer_file: str):
+        # A task has one core; the tokenizer's own threads would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({word for words in parts for word in words if word not in self})
+        parts = [words_of(text) for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        known = self.known
+        new = list(set().union(*parts).difference(known))
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = array.array("I", found.ids).tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in parts]
+            known[word] = array.array("I", found.ids).tobytes()
+        return [b"".join(map(known.__getitem__, words)) for words in parts]
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
