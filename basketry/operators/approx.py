@@ -37,41 +37,27 @@ def run_approx_distinct_customers_by_country(spark: SparkSession, tables_dir: st
     return approx_distinct_customers_by_country(read_table(spark, tables_dir, "purchase_lines"))
 
 
-# Groups up to this many lines get exact nearest-rank quantiles from their sorted amounts.
-SMALL_GROUP_LINES = 2_000
-QUANTILES = (0.5, 0.9, 0.99)
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+#: The sketch is asked for every thousandth, among them those that fall on the ranks of a small group.
+GRID = 1000
 
 
 def approx_line_amount_quantiles(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate p50, p90, p99 of line amount (double) per country, and the exact line count.
 
-    Large groups use ``percentile_approx`` (rank error at most 1/n + 1/accuracy).
-    For small groups that bound is loose, so groups of at most
-    ``SMALL_GROUP_LINES`` lines take the nearest-rank value from their sorted
-    amounts instead; the collected list is bounded by that size, and the hot
-    groups never collect anything.
+    One mergeable sketch per country gives the whole grid of quantiles.  A
+    group of n lines has only n ranks; the value is taken at the grid point
+    just above the rank nearest to the quantile.
     """
     v = valid_lines(lines, "country").select("country", F.col("amount").cast("double").alias("amount"))
-    q = F.percentile_approx("amount", list(QUANTILES), accuracy)
-    sketched = v.groupBy("country").agg(q.alias("q"), F.count(F.lit(1)).alias("lines"))
-    small = sketched.where(F.col("lines") <= SMALL_GROUP_LINES).select(F.col("country").alias("small_country"))
-    small_rows = v.join(small, v["country"].eqNullSafe(small["small_country"]), "left_semi")
-    exact = small_rows.groupBy("country").agg(F.array_sort(F.collect_list("amount")).alias("sorted"))
-    n = F.size("sorted")
-
-    def nearest(p: float):
-        r = F.greatest(F.lit(1), F.least(n, F.round(F.lit(p) * n, 0).cast("int")))
-        return F.element_at("sorted", r)
-
-    exact = exact.select(
-        F.col("country").alias("e_country"), *[nearest(p).alias(f"e{i}") for i, p in enumerate(QUANTILES)]
-    )
-    joined = sketched.join(exact, sketched["country"].eqNullSafe(exact["e_country"]), "left")
-    return joined.select(
-        "country",
-        *[F.coalesce(F.col(f"e{i}"), F.col("q")[i]).alias(name) for i, name in enumerate(("p50", "p90", "p99"))],
-        "lines",
-    )
+    grid = F.percentile_approx("amount", [k / GRID for k in range(GRID + 1)], accuracy)
+    sketched = v.groupBy("country").agg(grid.alias("grid"), F.count(F.lit(1)).alias("lines"))
+
+    def at(q: float):
+        rank = F.greatest(F.lit(1), F.round(F.lit(q) * F.col("lines")))
+        return F.element_at("grid", (F.floor(GRID * rank / F.col("lines")) + 1).cast("int"))
+
+    return sketched.select("country", *[at(q).alias(name) for name, q in QUANTILES.items()], "lines")
 
 
 def run_approx_line_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

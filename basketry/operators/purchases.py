@@ -251,7 +251,7 @@ def returns_by_customer(lines: DataFrame) -> DataFrame:
     return r.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("return_lines"),
         F.sum(-F.col("quantity").cast("bigint")).alias("returned_units"),
-        F.sum(line_amount(-F.col("quantity"), F.col("unit_price"))).cast(SPEND_TYPE).alias("returned_amount"),
+        F.sum(-line_amount("quantity", "unit_price")).cast(SPEND_TYPE).alias("returned_amount"),
     )
 
 
@@ -445,7 +445,7 @@ def late_purchase_lines(lines: DataFrame) -> DataFrame:
     return t.groupBy("file_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("invoice_date").alias("dated"),
-        F.count(F.when(F.col("lag_s") > 7 * 86400, F.lit(1))).alias("late"),
+        F.count(F.when(F.expr("landed_at > invoice_date + INTERVAL 7 DAYS"), F.lit(1))).alias("late"),
         F.floor(F.max("lag_s") / 86400).cast("int").alias("max_lag_days"),
     )
 

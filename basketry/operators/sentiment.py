@@ -40,7 +40,7 @@ def is_held_out(review_id) -> F.Column:
 
 def training_rows(reviews: DataFrame) -> DataFrame:
     """Labelled reviews outside the hold-out, with ``words`` and ``label``."""
-    labelled = distinct_reviews(reviews).where(F.col("sentiment_label").isNotNull() & ~is_held_out("review_id"))
+    labelled = distinct_reviews(reviews.where(F.col("sentiment_label").isNotNull() & ~is_held_out("review_id")))
     return _with_tokens(labelled).withColumn("label", F.col("sentiment_label").cast("double"))
 
 
@@ -61,7 +61,13 @@ def predict_sentiment(model: PipelineModel, reviews: DataFrame) -> DataFrame:
 
 
 def review_sentiment_model(reviews: DataFrame) -> DataFrame:
-    """Train on the labelled reviews (hold-out excluded) and score every distinct review."""
+    """Train on the labelled reviews (hold-out excluded) and score every distinct review.
+
+    Without any labelled review there is nothing to learn, and both scores are null.
+    """
+    if training_rows(reviews).isEmpty():
+        unknown = F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("predicted")
+        return distinct_reviews(reviews).select("review_id", "cid", *unknown)
     return predict_sentiment(fit_sentiment(reviews), reviews)
 
 

@@ -19,24 +19,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(tables_dir, f"{name}.parquet"))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` split over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    Called where costly per-row work starts (parsing CSV bodies, reading
-    invoice times, tokenising reviews).  A table stored as one large row
-    group is read by a single task, so that work would run on one core; such
-    an input is redistributed round-robin.  A table that already has enough
-    splits, as any large table does, and any streaming frame are returned
-    unchanged, so this never adds a shuffle at scale.  Give it frames that
-    are still a (filtered, projected) scan: counting the partitions of a
-    plan with shuffles would run those shuffles first.
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out over as many tasks as the session's ``spark.basketry.inputPartitions`` says; unset, unchanged.
+
+    For inputs stored as a few large row groups, which few tasks would read,
+    where costly per-row work starts.  Larger tables need no such setting.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    tasks = df.sparkSession.conf.get("spark.basketry.inputPartitions", None)
+    return df.repartition(int(tasks)) if tasks and not df.isStreaming else df
 
 
 def checkpoint_root(spark: SparkSession) -> str:

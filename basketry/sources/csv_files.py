@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from basketry.schemas import CSV_COLUMNS, FIELDS
-from basketry.sources.landing import FIELD_PATTERN, NoMatchingFile
+from basketry.sources.landing import NoMatchingFile, record_fields
 
 CORRUPT = "_corrupt_record"
 CSV_SCHEMA = T.StructType(
@@ -64,7 +64,7 @@ def _without_replacement_chars(c: str):
 def _shape(raw: DataFrame) -> DataFrame:
     """file_key, n_fields and the eight fields (our names), U+FFFD removed."""
     n_fields = F.when(
-        F.col(CORRUPT).isNotNull(), F.size(F.regexp_extract_all(F.col(CORRUPT), F.lit(FIELD_PATTERN), F.lit(1)))
+        F.col(CORRUPT).isNotNull(), F.size(record_fields(F.col(CORRUPT)))
     ).otherwise(F.lit(len(FIELDS)))
     return raw.select(
         F.col("_metadata.file_path").alias("file_key"),

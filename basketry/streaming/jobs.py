@@ -166,7 +166,7 @@ def daily_spend(lines: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS)
         parse_invoice_date("invoice_date").alias("invoice_date"),
     )
     v = t.where(is_valid_purchase("customer_id", "quantity", "unit_price") & F.col("invoice_date").isNotNull())
-    late = F.timestamp_diff("SECOND", F.col("invoice_date"), F.col("landed_at")) > late_after_seconds
+    late = F.col("landed_at") > F.col("invoice_date") + F.make_dt_interval(secs=F.lit(late_after_seconds))
     v = v.withColumn("late", late)
     return v.groupBy(F.to_date("invoice_date").alias("day")).agg(
         F.coalesce(

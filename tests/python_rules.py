@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import io
 import re
+from collections import Counter
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 
@@ -119,14 +121,12 @@ def check(rec, fill=True, integer_ids=False):
         reason = "invoice_date"
     else:
         for c, w in WIDTHS.items():
-            if integer_ids and c == "customer_id":
-                continue
             if f[c] is not None and len(f[c]) > w:
                 reason = "width:" + c
                 break
     cid = f["customer_id"]
     if integer_ids:
-        if cid is not None and cid.strip(" ") != "":
+        if cid is not None:
             t = cid.strip(" ")
             ok = re.fullmatch(r"[+-]?[0-9]+", t) and -(2**63) <= int(t) < 2**63
             if not ok and reason is None:
@@ -160,3 +160,21 @@ def load(rows: list[dict], glob: str = "incoming/user_purchase_*.csv", fill=True
             else:
                 good.append(typed)
     return good, bad
+
+
+def behaviour_metric(tables_dir: str, *days) -> Counter:
+    """Rows of the behaviour metric, one set per run date, summed line by line."""
+    spend: dict[str, Decimal] = {}
+    for row in files(f"{tables_dir}/purchase_lines.parquet"):
+        n, each = quantity(row["quantity"] or ""), price(row["unit_price"] or "")
+        if row["customer_id"] and n is not None and each is not None and n > 0 and each > 0:
+            spend[row["customer_id"]] = spend.get(row["customer_id"], Decimal(0)) + n * each
+    flags: dict[str, list[int]] = {}
+    for row in files(f"{tables_dir}/review_flags.parquet"):
+        own = flags.setdefault(row["cid"], [])
+        if row["positive_review"] is not None:
+            own.append(row["positive_review"])
+    return Counter(
+        (cid, spend[cid].quantize(Decimal("0.0001")), sum(own) if own else None, len(own), day)
+        for cid, own in flags.items() if cid in spend for day in days
+    )

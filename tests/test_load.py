@@ -150,8 +150,8 @@ def test_transfer_into_jdbc_table(spark, sf001):
 def test_transfer_into_catalog_table(spark, sf001):
     files = read_table(spark, sf001, "purchase_files")
     key = _largest_key(files)
-    target = transfer.CatalogTarget(spark, "bootcamp.purchases_t", scratch_path(spark, "catalog-target"))
+    target = transfer.CatalogTarget(spark, "shop.purchases_t", scratch_path(spark, "catalog-target"))
     first = transfer.transfer_purchases_csv(files, key, target).count()
     assert first > 0
     assert transfer.transfer_purchases_csv(files, key, target).count() == 2 * first
-    assert spark.table("bootcamp.purchases_t").schema["customer_id"].dataType.typeName() == "long"
+    assert spark.table("shop.purchases_t").schema["customer_id"].dataType.typeName() == "long"

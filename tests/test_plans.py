@@ -66,8 +66,11 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf001):
     assert "partial_sum" in plan and "partial_count" in plan
 
 
-def test_spread_leaves_split_inputs_alone(spark, sf001):
+def test_inputs_are_spread_only_on_request(spark, sf001):
     lines = read_table(spark, sf001, "purchase_lines")
-    many = lines.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
-    assert spread(lines).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert spread(lines) is lines
+    spark.conf.set("spark.basketry.inputPartitions", "5")
+    try:
+        assert spread(lines).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset("spark.basketry.inputPartitions")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import statistics
+
 import pytest
 
 from basketry.operators import metric, purchases, reviews
-from tests.helpers import assert_same, duck
+from tests import python_rules
+from tests.helpers import assert_same, duck, rows_of
 
 CASES = [
     (purchases.run_valid_purchases, purchases.VALID_PURCHASES_SQL),
@@ -26,7 +30,6 @@ CASES = [
     (reviews.run_label_reviews_frame, reviews.LABEL_REVIEWS_SQL),
     (reviews.run_review_word_counts, reviews.REVIEW_WORD_COUNTS_SQL),
     (metric.run_unmatched_metric_customers, metric.UNMATCHED_METRIC_CUSTOMERS_SQL),
-    (metric.run_spend_score_correlation, metric.SPEND_SCORE_CORRELATION_SQL),
 ]
 
 
@@ -36,8 +39,21 @@ def test_report_matches_sql(spark, sf001, run, sql):
 
 
 def test_user_behavior_metric(spark, sf001):
-    sql = metric.USER_BEHAVIOR_METRIC_SQL
-    assert_same(metric.run_user_behavior_metric(spark, sf001), duck(sf001), sql)
+    day = dt.date(2024, 5, 1)
+    assert rows_of(metric.run_user_behavior_metric(spark, sf001, day)) == python_rules.behaviour_metric(sf001, day)
+
+
+def test_spend_score_correlation(spark, sf001):
+    rows = [r for r in python_rules.behaviour_metric(sf001, None) if r[3]]
+    spend, share = [float(r[1]) for r in rows], [r[2] / r[3] for r in rows]
+    got = metric.run_spend_score_correlation(spark, sf001).first()
+    want = (len(rows), statistics.correlation(spend, share), statistics.mean(spend), statistics.mean(share))
+    assert tuple(got) == pytest.approx(want)
+
+
+def test_largest_negative_quantity_is_a_return(spark):
+    lines = spark.createDataFrame([("7", "-2147483648", "1.5")], "customer_id string, quantity string, unit_price string")
+    assert purchases.returns_by_customer(lines).first()["returned_amount"] == 2147483648 * 3 / 2
 
 
 def test_reports_on_odd_rows(spark):
