@@ -33,6 +33,9 @@ SLACK = 0.25
 #: Document ids up to this number are broadcast (8 bytes each) to pick the texts that a comparison needs.
 BROADCAST_IDS = 4_000_000
 
+#: Pairs in common buckets, per document, that are compared at once instead of turn by turn.
+FEW_PAIRS = 4
+
 _BITS = 64 - REGISTERS.bit_length() + 1
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 #: For each register the order in which it looks for a filled one: itself, then the others at random.
@@ -178,26 +181,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")),
         "distinct-sets",
     )
-    nodes, labels, links = classes.withColumn("component", F.col("id")), None, None
+    size = classes.count()
+    nodes, links = classes.withColumn("component", F.col("id")), None
     for turn in count():
-        # Each turn compares the members of a bucket with another one of them, as long as that links any.
+        # Each turn compares the members of a bucket with another one of them, until few pairs are left or none links.
         order = F.lit((turn * 0x5851F42D4C957F2D) & (2**63 - 1))
         bands = _bands(nodes)
         mixed = written(
             bands.groupBy("bucket")
-            .agg(F.min(F.col("id").bitwiseXOR(order)).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
+            .agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.col("id").bitwiseXOR(order)).alias("first"),
+                F.min("component").alias("low"), F.max("component").alias("high"),
+            )
             .where("low <> high")
-            .select("bucket", F.col("first").bitwiseXOR(order).alias("b")),
+            .select("bucket", "n", F.col("first").bitwiseXOR(order).alias("b")),
             "mixed-buckets",
         )
         met = bands.join(mixed, "bucket")
+        if (mixed.agg(F.sum(F.expr("n * (n - 1) / 2"))).first()[0] or 0) <= FEW_PAIRS * size:
+            break
         pairs = met.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
         found = written(_confirmed(pairs, nodes, docs), "links")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        labels = component_labels(links)
-        nodes = _labelled(classes, labels)
+        nodes = _labelled(classes, component_labels(links))
 
     # What is still apart in a common bucket is compared pair by pair.
     left = met.select("bucket", "id", "component")
@@ -205,8 +213,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = left.join(right, "bucket").where("component < component_b").select(F.col("id").alias("a"), F.col("id_b").alias("b"))
     found = written(_confirmed(pairs.distinct(), nodes, docs), "links")
     if not found.isEmpty():
-        labels = component_labels(found if links is None else links.unionByName(found))
-        nodes = _labelled(classes, labels)
+        nodes = _labelled(classes, component_labels(found if links is None else links.unionByName(found)))
 
     components = written(nodes.select("digest", "component"), "components")
     component = F.coalesce("component", "doc_id")
