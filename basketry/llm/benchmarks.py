@@ -47,8 +47,15 @@ def gram_hashes(points: np.ndarray) -> np.ndarray:
     return h
 
 
-def edits_within(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
-    """(edits, end): the cheapest place of ``item`` in ``text`` on the diagonals low..high, by banded alignment."""
+def edits_within(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int]:
+    """(edits, end): the cheapest place of ``item`` in ``text`` on the diagonals low..high, by banded alignment.
+
+    Stops as soon as every place costs more than ``budget``.
+    """
+    begin = max(0, low)
+    same = text[begin : high + len(item)].tobytes().find(item.tobytes())
+    if same >= 0 and same % item.itemsize == 0:
+        return 0, begin + same // item.itemsize + len(item)
     diagonals = np.arange(low, high + 1)
     padded = np.full(len(item) + len(diagonals), np.uint64(2**32), np.uint64)
     first, last = max(0, -low), min(len(padded), len(text) - low)
@@ -62,6 +69,8 @@ def edits_within(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tup
         skip = np.append(cost[1:], far) + 1
         cost = np.minimum(change, skip)
         cost = np.minimum.accumulate(cost - steps) + steps
+        if cost.min() > budget:
+            return budget + 1, 0
     best = int(cost.argmin())
     return int(cost[best]), len(item) + low + best
 
@@ -128,10 +137,11 @@ class Finder:
             doc_at, item_at = divmod(int(k) // widest, len(items.ids))
             text, item_text, budget = docs[doc_at], items.texts[item_at], int(items.budget[item_at])
             low = int(k) % widest * (budget + 1) - len(item_text)
-            edits, end = edits_within(item_text, text, low - budget, low + 2 * budget + 1 + budget)
+            edits, end = edits_within(item_text, text, low - budget, low + 3 * budget + 1, budget)
             if edits <= budget:
-                back = len(text) - end
-                _, length = edits_within(item_text[::-1], text[::-1][back:], -budget, budget)
+                length = len(item_text)
+                if edits:
+                    _, length = edits_within(item_text[::-1], text[:end][::-1], -budget, budget, budget)
                 found[doc_at, item_at, end] = (doc_at, int(items.ids[item_at]), end - length, end, edits)
         return list(found.values())
 
