@@ -15,7 +15,9 @@ copies costs one comparison per copy rather than one per pair.
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import count, pairwise
 
 import numpy as np
 import xxhash
@@ -33,6 +35,8 @@ SLACK = 0.25
 #: Document ids up to this number are broadcast (8 bytes each) to pick the texts that a comparison needs.
 BROADCAST_IDS = 4_000_000
 
+#: Pairs whose shingle sets a task holds at a time.
+PAIRS_AT_ONCE = 256
 #: Pairs in common buckets, per document, that are compared at once instead of turn by turn.
 FEW_PAIRS = 4
 
@@ -48,30 +52,93 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's runs of five words; a shorter text is one run, no words give none.
+#: Texts of this many bytes are hashed at a time; a longer text alone.
+SLICE_BYTES = 250_000
+_BASE = 0x2545F4914F6CDD1D
+#: A random number for every byte, the same for both cases of a letter.
+_BYTES = _mixed(np.arange(1, 257, dtype=np.uint64) * _FACTORS[0])
+_BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+
+
+@lru_cache(maxsize=2)
+def _power_table(base: int, size: int) -> np.ndarray:
+    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(size - 1, base, np.uint64)]), dtype=np.uint64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, modulo 2**64."""
+    return _power_table(base, 1 << max(n, 2 * SLICE_BYTES).bit_length())[:n]
+
+
+def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of some bytes starts, and its hash: a polynomial in its bytes, without ASCII case."""
+    edges = np.flatnonzero(np.diff(_BLANK[data], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTES[data] * _powers(_BASE, len(data)), dtype=np.uint64)])
+    return starts, _mixed((sums[ends] - sums[starts]) * _powers(pow(_BASE, -1, 2**64), len(data))[starts])
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """Distinct 64-bit hashes of each text's runs of five words; a shorter text is one run, no words give none.
 
     Words are separated by ASCII blanks and compared without ASCII case.
     """
-    words = (text or "").encode().lower().split()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    runs = max(1, len(words) - WORDS + 1) if words else 0
-    total = np.full(runs, min(len(words), WORDS), np.uint64)
-    for k in range(min(len(words), WORDS)):
-        total += hashes[k : k + runs] * _FACTORS[k]
-    return np.unique(_mixed(total))
+    for own in _slices(texts):
+        starts, words = _word_hashes(np.frombuffer(b" ".join([*own, b""]), np.uint8))
+        begins = np.cumsum([0, *(len(text) + 1 for text in own)])
+        runs = np.full(max(0, len(words) - WORDS + 1), WORDS, np.uint64)
+        for k in range(WORDS):
+            runs += words[k : k + len(runs)] * _FACTORS[k]
+        runs = _mixed(runs)
+        first = np.searchsorted(starts, begins).tolist()
+        for begin, end in pairwise(first):
+            if end - begin >= WORDS:
+                found = np.sort(runs[begin : end - WORDS + 1])
+                yield found[np.concatenate([[True], found[1:] != found[:-1]])]
+            else:
+                few = words[begin:end]
+                yield _mixed(np.array([len(few) + (few * _FACTORS[: len(few)]).sum()], np.uint64))[: len(few)]
+
+
+def _slices(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
+    own, size = [], 0
+    for text in texts:
+        own.append((text or "").encode())
+        size += len(own[-1])
+        if size >= SLICE_BYTES:
+            yield own
+            own, size = [], 0
+    if own:
+        yield own
 
 
-def signature(hashes: np.ndarray) -> bytes:
-    """128 two-byte registers: six bits of leading zeros, ten of mantissa."""
-    smallest = np.full(REGISTERS, 2**64 - 1, np.uint64)
-    np.minimum.at(smallest, (hashes % np.uint64(REGISTERS)).astype(np.int64), hashes // np.uint64(REGISTERS))
+def shingles(text: str | None) -> np.ndarray:
+    """The set of one text."""
+    return next(shingle_sets([text]))
+
+
+def signatures(sets: list[np.ndarray]) -> list[bytes]:
+    """Of each set 128 two-byte registers: six bits of leading zeros, ten of mantissa."""
+    smallest = np.full((len(sets), REGISTERS), 2**64 - 1, np.uint64)
+    for row, hashes in zip(smallest, sets, strict=True):
+        # A set is sorted: in descending order, the last hash that a bucket is given is its smallest.
+        falling = hashes[::-1]
+        row[(falling & np.uint64(REGISTERS - 1)).view(np.int64)] = falling >> np.uint64(REGISTERS.bit_length() - 1)
     filled = smallest != 2**64 - 1
-    if not filled.all():
-        smallest = smallest[_BORROW[np.arange(REGISTERS), filled[_BORROW].argmax(axis=1)]]
+    for k in np.flatnonzero(~filled.all(axis=1) & filled.any(axis=1)):
+        empty = np.flatnonzero(~filled[k])
+        orders = _BORROW[empty]
+        smallest[k, empty] = smallest[k, orders[np.arange(len(empty)), filled[k][orders].argmax(axis=1)]]
     mantissa, exponent = np.frexp(np.maximum(smallest, 1).astype(float))
     zeros = np.clip(_BITS - exponent, 0, 63).astype(np.uint16)
-    return (zeros << np.uint16(MANTISSA) | ((2 * mantissa - 1) * 2**MANTISSA).astype(np.uint16)).tobytes()
+    registers = zeros << np.uint16(MANTISSA) | ((2 * mantissa - 1) * 2**MANTISSA).astype(np.uint16)
+    return [row.tobytes() for row in registers]
+
+
+def signature(hashes: np.ndarray) -> bytes:
+    """The registers of one set."""
+    return signatures([hashes])[0]
 
 
 def _chance(sizes_a: np.ndarray, sizes_b: np.ndarray) -> np.ndarray:
@@ -96,9 +163,9 @@ def estimates(a: list[bytes], b: list[bytes], sizes_a: list[int], sizes_b: list[
 def _sets(docs: DataFrame) -> DataFrame:
     def start():
         def compute(ids, texts):
-            sets = [shingles(text) for text in texts]
+            sets = list(shingle_sets(texts))
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
-            return ids, [len(s) for s in sets], digests, [signature(s) if len(s) else None for s in sets]
+            return ids, [len(s) for s in sets], digests, signatures(sets)
 
         return compute
 
@@ -148,14 +215,16 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
 
     def confirm():
         def compute(a, b, texts_a, texts_b):
-            edges, last, own = [], None, None
-            for left, right, text_a, text_b in zip(a, b, texts_a, texts_b, strict=True):
-                if right != last:
-                    last, own = right, shingles(text_b)
-                other = shingles(text_a)
-                shared = len(np.intersect1d(own, other, assume_unique=True))
-                if 100 * shared >= PERCENT * (len(own) + len(other) - shared):
-                    edges.append((left, right))
+            edges = []
+            for at in range(0, len(a), PAIRS_AT_ONCE):
+                part = slice(at, at + PAIRS_AT_ONCE)
+                texts = dict(zip(a[part] + b[part], texts_a[part] + texts_b[part], strict=True))
+                sets = dict(zip(texts, shingle_sets(texts.values()), strict=True))
+                for left, right in zip(a[part], b[part], strict=True):
+                    own, other = sets[left], sets[right]
+                    shared = len(np.intersect1d(own, other, assume_unique=True))
+                    if 100 * shared >= PERCENT * (len(own) + len(other) - shared):
+                        edges.append((left, right))
             return zip(*edges, strict=True) if edges else ([], [])
 
         return compute
@@ -183,22 +252,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     size = classes.count()
     nodes, links = classes.withColumn("component", F.col("id")), None
+    members = _bands(nodes)
     for turn in count():
         # Each turn compares the members of a bucket with another one of them, until few pairs are left or none links.
         order = F.lit((turn * 0x5851F42D4C957F2D) & (2**63 - 1))
-        bands = _bands(nodes)
         mixed = written(
-            bands.groupBy("bucket")
-            .agg(
-                F.count(F.lit(1)).alias("n"), F.min(F.col("id").bitwiseXOR(order)).alias("first"),
-                F.min("component").alias("low"), F.max("component").alias("high"),
-            )
+            members.groupBy("bucket")
+            .agg(F.min(F.col("id").bitwiseXOR(order)).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
             .where("low <> high")
-            .select("bucket", "n", F.col("first").bitwiseXOR(order).alias("b")),
+            .select("bucket", F.col("first").bitwiseXOR(order).alias("b")),
             "mixed-buckets",
         )
-        met = bands.join(mixed, "bucket")
-        if (mixed.agg(F.sum(F.expr("n * (n - 1) / 2"))).first()[0] or 0) <= FEW_PAIRS * size:
+        # Components only grow, so a bucket that one of them fills needs no further look.
+        met = written(members.join(mixed, "bucket"), "bucket-members")
+        shares = met.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+        apart = shares.agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+        if (apart.agg(F.sum("pairs")).first()[0] or 0) <= FEW_PAIRS * size:
             break
         pairs = met.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
         found = written(_confirmed(pairs, nodes, docs), "links")
@@ -206,6 +275,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         links = found if links is None else links.unionByName(found)
         nodes = _labelled(classes, component_labels(links))
+        members = met.select("bucket", "id").join(nodes.select("id", "component"), "id")
 
     # What is still apart in a common bucket is compared pair by pair.
     left = met.select("bucket", "id", "component")
