@@ -1,7 +1,7 @@
 """Licence notices in documents: fixed phrases, and lines that contain most of a known notice's words.
 
 The second part is an exact set-similarity join.  The words of all notices are
-ordered by how often the corpus uses them, rarest first.  A line that holds a
+ordered by how many documents use them, rarest first.  A line that holds a
 share t of a notice's n words must hold one of its n - ceil(t * n) + 1 rarest,
 so only lines with such a word are looked at; the number of notice words in
 the line and the position of the first shared one rule out more before the
@@ -10,6 +10,11 @@ sets are compared.  Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
+import math
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,22 +48,48 @@ def _count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD + "++")).cast("long")
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), BETWEEN + "+")), "")
+def _distinct_words(text: str) -> list[str]:
+    return sorted(set(re.findall(WORD + "+", text.lower())))
+
+
+def _need(words: list[str], contained: float) -> int:
+    """How many of a notice's words a line must hold."""
+    return math.ceil(round(len(words) * contained, 9))
+
+
+def _held(text: Column, vocabulary: list[str]) -> Column:
+    return F.array_intersect(F.split(F.lower(text), BETWEEN + "+"), _array(vocabulary))
+
 
+def _array(words: list[str]) -> Column:
+    return F.array(*map(F.lit, words)).cast("array<string>")
 
-def _phrases(docs: DataFrame) -> DataFrame:
-    """Adds what the fixed phrases give: n_words, n_base, first_word, last_word and base (an array of labels)."""
+
+def _read_once(docs: DataFrame, notices: dict[str, list[str]], contained: float) -> DataFrame:
+    """doc_id, n_words, held, text: the phrases' and notices' words that a text holds, and the text if they may suffice.
+
+    A text without enough of the words has no line with them either, so only the others are looked at again.
+    """
+    phrases = [phrase.split(" ") for phrase in PHRASES]
+    vocabulary = sorted({word for words in [*phrases, *notices.values()] for word in words})
     text = F.coalesce("text", F.lit(""))
+    read = docs.select("doc_id", text.alias("text"), _count_words(text).alias("n_words"), _held(text, vocabulary).alias("held"))
+    needs = [(words, len(words)) for words in phrases] + [(words, _need(words, contained)) for words in notices.values()]
+    enough = reduce(or_, (F.size(F.array_intersect("held", _array(words))) >= need for words, need in needs))
+    return written(read.withColumn("text", F.when(enough, F.col("text"))), "licence-words")
+
+
+def _phrases(read: DataFrame) -> DataFrame:
+    """Adds what the fixed phrases give: n_base, first_word, last_word and base (an array of labels)."""
     every = _pattern(list(PHRASES))
-    found = docs.select("doc_id", text.alias("text")).withColumn("hit", F.col("text").rlike(every))
+    found = read.select("doc_id", "n_words", "text", F.coalesce(F.col("text").rlike(every), F.lit(False)).alias("hit"))
     hit = F.col("hit")
     before_first = F.regexp_extract("text", f"(?s)^(.*?){every}", 1)
     before_last = F.regexp_extract("text", f"(?s)^(.*){every}", 1)
     labels = [F.when(F.col("text").rlike(_pattern([phrase])), F.lit(label)) for phrase, label in PHRASES.items()]
     return found.select(
         "doc_id",
-        _count_words(F.col("text")).alias("n_words"),
+        "n_words",
         F.when(hit, F.regexp_count("text", F.lit(every))).otherwise(0).cast("long").alias("n_base"),
         F.when(hit, _count_words(before_first)).alias("first_word"),
         F.when(hit, _count_words(before_last)).alias("last_word"),
@@ -66,36 +97,19 @@ def _phrases(docs: DataFrame) -> DataFrame:
     )
 
 
-def _ordered_notices(docs: DataFrame, notices: dict[str, str], contained: float) -> DataFrame:
-    """label, words (rarest in the corpus first), need: how many of the words a line must hold."""
-    table = docs.sparkSession.createDataFrame(list(notices.items()), "label string, notice string")
-    words = table.select("label", F.explode(_words(F.col("notice"))).alias("word"))
-    # The notices are a fixed list in the code or the caller's argument, so their words fit every executor.
-    vocabulary = F.broadcast(words.select("word").distinct())
-    used = docs.select(F.explode(F.split(F.lower("text"), BETWEEN + "+")).alias("word")).join(vocabulary, "word")
-    counts = used.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    ordered = words.join(counts, "word", "left").groupBy("label").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "word")))["word"].alias("words")
-    )
-    return ordered.withColumn("need", F.ceil(F.size("words") * F.lit(contained)).cast("int"))
-
-
-def similar_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, contained: float = CONTAINED) -> DataFrame:
+def _similar_lines(read: DataFrame, notices: dict[str, list[str]], contained: float) -> DataFrame:
     """doc_id, line, label, share: every line that holds at least ``contained`` of a notice's distinct words."""
-    ordered = written(_ordered_notices(docs, notices, contained), "notices")
-    prefixes = ordered.select(
-        "label", "words", "need", F.posexplode(F.slice("words", F.lit(1), F.size("words") - F.col("need") + 1)).alias("position", "word")
-    )
-    rare = sorted({row["word"] for row in prefixes.select("word").collect()})
-    if not rare:
-        return docs.sparkSession.createDataFrame([], "doc_id long, line int, label string, share double")
-    vocabulary = F.array(*(F.lit(w) for w in sorted({w for r in ordered.select("words").collect() for w in r["words"]})))
-    rare_word = _pattern(rare)
-    lines = docs.where(F.col("text").rlike(rare_word)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    blocks = lines.where(F.col("text").rlike(rare_word)).select(
-        "doc_id", "line", F.array_intersect(_words(F.col("text")), vocabulary).alias("held")
-    )
-    met = blocks.select("*", F.explode("held").alias("word")).join(F.broadcast(prefixes), "word")
+    # The notices are a fixed list in the code or the caller's argument, so their words fit the driver and every executor.
+    counts = {r["word"]: r["n"] for r in read.select(F.explode("held").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
+    prefixes = []
+    for label, words in notices.items():
+        ordered, need = sorted(words, key=lambda word: (counts.get(word, 0), word)), _need(words, contained)
+        prefixes += [(label, ordered, need, position, word) for position, word in enumerate(ordered[: len(ordered) - need + 1])]
+    rarest = read.sparkSession.createDataFrame(prefixes, "label string, words array<string>, need int, position int, word string")
+    vocabulary = sorted({word for words in notices.values() for word in words})
+    lines = read.where("text IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    blocks = lines.select("doc_id", "line", _held(F.col("text"), vocabulary).alias("held"))
+    met = blocks.select("*", F.explode("held").alias("word")).join(F.broadcast(rarest), "word")
     able = met.where((F.size("held") >= F.col("need")) & (F.size("words") - F.col("position") >= F.col("need")))
     shared = F.size(F.array_intersect("held", "words"))
     return (
@@ -105,6 +119,12 @@ def similar_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, contained:
     )
 
 
+def similar_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, contained: float = CONTAINED) -> DataFrame:
+    """doc_id, line, label, share: every line that holds at least ``contained`` of a notice's distinct words."""
+    words = {label: _distinct_words(notice) for label, notice in notices.items()}
+    return _similar_lines(_read_once(docs, words, contained), words, contained)
+
+
 def scan_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, contained: float = CONTAINED) -> DataFrame:
     """Per document, its words, the fixed phrases it holds and where, and all licence labels.
 
@@ -115,10 +135,12 @@ def scan_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, contained:
     Repeated rows give repeated results; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
-    notes = similar_lines(docs, notices, contained).groupBy(F.col("doc_id").alias("_id")).agg(
+    words = {label: _distinct_words(notice) for label, notice in notices.items()}
+    read = _read_once(docs, words, contained)
+    notes = _similar_lines(read, words, contained).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("label").alias("own"), F.max("share").alias("share")
     )
-    both = _phrases(docs).join(notes, F.col("doc_id") == F.col("_id"), "left")
+    both = _phrases(read).join(notes, F.col("doc_id") == F.col("_id"), "left")
     own = F.coalesce("own", F.array().cast("array<string>"))
     return both.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
