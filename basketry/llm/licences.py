@@ -61,6 +61,11 @@ def _held(text: Column, vocabulary: list[str]) -> Column:
     return F.array_intersect(F.split(F.lower(text), BETWEEN + "+"), _array(vocabulary))
 
 
+def _size_in_words(text: Column) -> Column:
+    """The number of words, from the same split as ``_held``, which Spark then makes only once."""
+    return F.size(F.array_remove(F.split(F.lower(text), BETWEEN + "+"), "")).cast("long")
+
+
 def _array(words: list[str]) -> Column:
     return F.array(*map(F.lit, words)).cast("array<string>")
 
@@ -73,7 +78,7 @@ def _read_once(docs: DataFrame, notices: dict[str, list[str]], contained: float)
     phrases = [phrase.split(" ") for phrase in PHRASES]
     vocabulary = sorted({word for words in [*phrases, *notices.values()] for word in words})
     text = F.coalesce("text", F.lit(""))
-    read = docs.select("doc_id", text.alias("text"), _count_words(text).alias("n_words"), _held(text, vocabulary).alias("held"))
+    read = docs.select("doc_id", text.alias("text"), _size_in_words(text).alias("n_words"), _held(text, vocabulary).alias("held"))
     needs = [(words, len(words)) for words in phrases] + [(words, _need(words, contained)) for words in notices.values()]
     enough = reduce(or_, (F.size(F.array_intersect("held", _array(words))) >= need for words, need in needs))
     return written(read.withColumn("text", F.when(enough, F.col("text"))), "licence-words")
