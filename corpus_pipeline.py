@@ -10,8 +10,13 @@ from basketry.session import read_table, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: no text, or none with a letter in it."""
+    """Drops documents whose language cannot be told: no text, or none with a letter in it.
+
+    Without any labelled document there is nothing to tell languages by, and every text with a letter stays.
+    """
     model = language.learn_languages(docs.select("doc_id", "text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     known = language.predict_language(docs, model).where(f"lang_pred <> '{language.UNDETERMINED}'")
     return known.select(docs.columns)
 

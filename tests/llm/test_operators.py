@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from basketry.llm import benchmarks, chat, copies, language, licences, lines, packing, passages, vectors
 
 SCHEMA = "doc_id long, text string, lang string, n_lines string, score string"
@@ -51,6 +52,13 @@ def test_language(spark):
     assert language.predict_language(table(spark, ["the"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_documents_without_any_label_stay(spark):
+    texts = ["the cat", None, "", "123 !?", "猫"]
+    for langs, want in (([None] * 5, [0, 4]), (["en"] * 5, [0, 4])):
+        kept = corpus_pipeline.keep_known_languages(spark, table(spark, texts, langs), "")
+        assert sorted(r["doc_id"] for r in kept.collect()) == want
+
+
 def test_near_duplicates(spark, monkeypatch):
     base = prose(1)
     words = base.split()
