@@ -1,11 +1,13 @@
-"""Licence notices in documents: fixed phrases, and lines that contain most of a known notice's words.
+"""Licence notices in documents: fixed phrases, and lines or passages that contain most of a known notice's words.
 
 The second part is an exact set-similarity join.  The words of all notices are
 ordered by how many documents use them, rarest first.  A line that holds a
 share t of a notice's n words must hold one of its n - ceil(t * n) + 1 rarest,
 so only lines with such a word are looked at; the number of notice words in
 the line and the position of the first shared one rule out more before the
-sets are compared.  Everything runs as built-in Spark expressions.
+sets are compared.  A notice wrapped over several lines is found in
+overlapping passages of twice its length, cut without regard to line ends.
+Everything runs as built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -124,6 +126,31 @@ def _similar_lines(read: DataFrame, notices: dict[str, list[str]], contained: fl
     )
 
 
+def _similar_passages(read: DataFrame, notices: dict[str, str], contained: float) -> DataFrame:
+    """doc_id, label, share: texts with a passage, over any line ends, that holds at least ``contained`` of a notice's words.
+
+    Passages have twice as many words as the notice and begin every half of
+    its length, so that one of them holds the whole notice and some words more.
+    """
+    known = []
+    for label, notice in notices.items():
+        words, length = _distinct_words(notice), len(re.findall(WORD + "+", notice))
+        if not words:
+            continue
+        fields = {"label": F.lit(label), "words": _array(words), "need": F.lit(_need(words, contained)), "length": F.lit(length)}
+        known.append(F.struct(*(value.alias(name) for name, value in fields.items())))
+    if not known:
+        return read.select("doc_id", F.lit("").alias("label"), F.lit(0.0).alias("share")).limit(0)
+    able = F.filter(F.array(*known), lambda notice: F.size(F.array_intersect("held", notice["words"])) >= notice["need"])
+    texts = read.where("text IS NOT NULL").select("doc_id", "text", "held").where(F.size(able) > 0)
+    words = F.array_remove(F.split(F.lower("text"), BETWEEN + "+"), "")
+    pairs = texts.select("doc_id", words.alias("all"), F.explode(able).alias("notice"))
+    begins = F.sequence(F.lit(1), F.greatest(F.size("all"), F.lit(1)), F.ceil(F.col("notice.length") / 2).cast("int"))
+    shared = F.transform(begins, lambda at: F.size(F.array_intersect(F.slice("all", at, F.col("notice.length") * 2), F.col("notice.words"))))
+    best = pairs.select("doc_id", "notice.label", "notice.need", F.size("notice.words").alias("n"), F.array_max(shared).alias("shared"))
+    return best.where("shared >= need").select("doc_id", "label", (F.col("shared") / F.col("n")).alias("share"))
+
+
 def similar_lines(docs: DataFrame, notices: dict[str, str] = NOTICES, contained: float = CONTAINED) -> DataFrame:
     """doc_id, line, label, share: every line that holds at least ``contained`` of a notice's distinct words."""
     words = {label: _distinct_words(notice) for label, notice in notices.items()}
@@ -135,14 +162,16 @@ def scan_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, contained:
 
     ``n_base`` counts the phrases' places, ``first_word`` and ``last_word`` are
     the smallest and largest word at which one starts (null without any).
-    ``labels`` adds the notices that a line contains; ``score`` is 1 with a
-    phrase, else the largest share of a notice, else 0.  Null text is empty.
+    ``labels`` adds the notices that a line or a passage over several lines
+    contains; ``score`` is 1 with a phrase, else the largest share of a notice,
+    else 0.  Null text is empty.
     Repeated rows give repeated results; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
     words = {label: _distinct_words(notice) for label, notice in notices.items()}
     read = _read_once(docs, words, contained)
-    notes = _similar_lines(read, words, contained).groupBy(F.col("doc_id").alias("_id")).agg(
+    similar = _similar_lines(read, words, contained).select("doc_id", "label", "share")
+    notes = similar.unionByName(_similar_passages(read, notices, contained)).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("label").alias("own"), F.max("share").alias("share")
     )
     both = _phrases(read).join(notes, F.col("doc_id") == F.col("_id"), "left")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 
@@ -100,6 +101,17 @@ def test_licences(spark):
                    (0, 0, None, None, "", ""), (2, 0, None, None, "", ""), (4, 1, 1, 1, "gpl", "gpl")]
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    texts = [f"{prose(20)}\n# {textwrap.fill(notice, width, subsequent_indent='# ')}\n{prose(21)}"
+             for notice in licences.NOTICES.values() for width in (24, 70)]
+    # The words of a notice far apart from each other are no notice.
+    texts.append(f"\n{prose(22)}\n".join(licences.NOTICES["MIT"].split()))
+    got = [r["labels"] for r in licences.scan_licences(table(spark, texts)).orderBy("doc_id").collect()]
+    labels = [label for label in licences.NOTICES for _ in range(2)]
+    assert [label in own.split(",") for label, own in zip(labels, got)] == [True] * len(labels)
+    assert got[-1] == ""
+
+
 def test_packing_plan_keeps_every_piece():
     rng = random.Random(5)
     for _ in range(200):
