@@ -33,6 +33,14 @@ NOTICES = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
+#: Short forms of the notices, in words.  Most of their words stand in other licences' short forms too, so only the whole form counts.
+SHORT_FORMS = {
+    "Apache-2.0": ("under the apache license 2 0", "under the apache license version 2 0", "under the apache 2 0 license"),
+    "BSD": ("under the bsd license", "under the bsd 2 clause license", "under the bsd 3 clause license"),
+    "GPL-3.0": ("under the gnu general public license version 3", "under the gnu general public license v3", "under the gplv3", "under the gpl v3"),
+    "MIT": ("under the mit license", "under the terms of the mit license", "under mit license"),
+    "MPL-2.0": ("under the mozilla public license 2 0", "under the mozilla public license version 2 0", "under the mpl 2 0"),
+}
 CONTAINED = 0.8
 
 #: Letters, digits and everything beyond ASCII are word characters.
@@ -77,7 +85,7 @@ def _read_once(docs: DataFrame, notices: dict[str, list[str]], contained: float)
 
     A text without enough of the words has no line with them either, so only the others are looked at again.
     """
-    phrases = [phrase.split(" ") for phrase in PHRASES]
+    phrases = [sorted(set(phrase.split(" "))) for phrase in [*PHRASES, *(form for forms in SHORT_FORMS.values() for form in forms)]]
     vocabulary = sorted({word for words in [*phrases, *notices.values()] for word in words})
     text = F.coalesce("text", F.lit(""))
     read = docs.select("doc_id", text.alias("text"), _size_in_words(text).alias("n_words"), _held(text, vocabulary).alias("held"))
@@ -104,6 +112,13 @@ def _phrases(read: DataFrame) -> DataFrame:
     )
 
 
+def _short_forms(read: DataFrame) -> DataFrame:
+    """doc_id, label, share: texts with a short form of a notice, over line ends too."""
+    labels = [F.when(F.col("text").rlike(_pattern(list(forms))), F.lit(label)) for label, forms in SHORT_FORMS.items()]
+    found = read.where("text IS NOT NULL").select("doc_id", F.explode(F.array_compact(F.array(*labels))).alias("label"))
+    return found.withColumn("share", F.lit(1.0))
+
+
 def _similar_lines(read: DataFrame, notices: dict[str, list[str]], contained: float) -> DataFrame:
     """doc_id, line, label, share: every line that holds at least ``contained`` of a notice's distinct words."""
     # The notices are a fixed list in the code or the caller's argument, so their words fit the driver and every executor.
@@ -163,15 +178,16 @@ def scan_licences(docs: DataFrame, notices: dict[str, str] = NOTICES, contained:
     ``n_base`` counts the phrases' places, ``first_word`` and ``last_word`` are
     the smallest and largest word at which one starts (null without any).
     ``labels`` adds the notices that a line or a passage over several lines
-    contains; ``score`` is 1 with a phrase, else the largest share of a notice,
-    else 0.  Null text is empty.
+    contains, and their short forms; ``score`` is 1 with a phrase or a short
+    form, else the largest share of a notice, else 0.  Null text is empty.
     Repeated rows give repeated results; columns other than ``doc_id`` and
     ``text`` are ignored.
     """
     words = {label: _distinct_words(notice) for label, notice in notices.items()}
     read = _read_once(docs, words, contained)
     similar = _similar_lines(read, words, contained).select("doc_id", "label", "share")
-    notes = similar.unionByName(_similar_passages(read, notices, contained)).groupBy(F.col("doc_id").alias("_id")).agg(
+    similar = similar.unionByName(_similar_passages(read, notices, contained)).unionByName(_short_forms(read))
+    notes = similar.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set("label").alias("own"), F.max("share").alias("share")
     )
     both = _phrases(read).join(notes, F.col("doc_id") == F.col("_id"), "left")

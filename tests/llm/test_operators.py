@@ -112,6 +112,12 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert got[-1] == ""
 
 
+def test_short_licence_notices(spark):
+    texts = ["Released under the MIT License.", "Released under\nthe MIT license", "Released under the Foo License", "under the license, mit"]
+    got = [(r["labels"], r["score"]) for r in licences.scan_licences(table(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [("MIT", 1.0), ("MIT", 1.0), ("", 0.0), ("", 0.0)]
+
+
 def test_packing_plan_keeps_every_piece():
     rng = random.Random(5)
     for _ in range(200):
