@@ -19,29 +19,43 @@ from pyspark.sql import functions as F
 from basketry.llm.batches import add_columns, emit_rows
 from basketry.session import read_table, written
 
-#: A unit: up to a sentence end that white space follows, or up to the end of the line.
-UNIT = re.compile(r"[^\n]+?(?:[.!?…]+(?=\s|$)|(?=\n)|$)")
-MIN_WORDS = 20
+#: A unit: up to a sentence end that white space follows, up to a full stop that needs none after it, or up to the end of the line.
+UNIT = re.compile(r"[^\n]+?(?:[.!?…]+(?=\s|$)|[。！？｡．।॥۔؟။។።]+[」』”’）】》]*|(?=\n)|$)")
+#: A run is long enough with so many words, or with so many characters where hardly any blank stands between them.
+MIN_WORDS, MIN_CHARS = 20, 200
+#: Scripts that put no blanks between words, and about how many of their characters make a word.
+UNSPACED = (
+    (re.compile(r"[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af]"), 2),
+    (re.compile(r"[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff]"), 4),
+)
 
 UNITS = "key long, doc_id long, at long, start long, end long, words long"
 
 
+def count_words(words: list[str]) -> int:
+    """The number of words, those between blanks counted by their characters where a script writes words without blanks."""
+    if all(map(str.isascii, words)):
+        return len(words)
+    return sum(max(1, sum(len(script.findall(word)) // each for script, each in UNSPACED)) for word in words)
+
+
 def text_units(text: str | None) -> list[tuple[int, int, int, int]]:
     """(key, start, end, words) of each unit with a word: its hash ignores case and the width of blanks."""
     found = []
     for unit in UNIT.finditer(text or ""):
         words = unit[0].lower().split()
         if words:
-            found.append((xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63, unit.start(), unit.end(), len(words)))
+            found.append((xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63, unit.start(), unit.end(), count_words(words)))
     return found
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_chars: int = MIN_CHARS) -> DataFrame:
     """doc_id, start, end, n_words, kept_doc_id: passages to remove, as character offsets.
 
     A passage is a run of units that all occur earlier, by doc_id and then by
     offset, in the same document or another; ``kept_doc_id`` holds the first
-    one.  Runs under ``min_words`` words stay.  Texts without words have no
+    one.  Runs with both under ``min_words`` words and under ``min_chars``
+    characters stay; scripts without blanks have their words estimated.  Texts without words have no
     passages; columns other than ``doc_id`` (unique) and ``text`` are ignored.
     """
 
@@ -64,9 +78,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     runs = copies.unionByName(within).withColumn("run", F.col("at") - F.row_number().over(order))
     passages = runs.groupBy("doc_id", "run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+        F.sum(F.col("end") - F.col("start")).alias("n_chars"),
         F.min_by("first_doc", "at").alias("kept_doc_id"),
     )
-    return passages.where(F.col("n_words") >= min_words).drop("run")
+    return passages.where((F.col("n_words") >= min_words) | (F.col("n_chars") >= min_chars)).drop("run", "n_chars")
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -94,6 +94,17 @@ def test_repeated_passages(spark):
     assert passage[:60] not in left[1] and left[0].endswith(passage) and left[2] is None
 
 
+def test_repeated_passages_without_blanks(spark):
+    """Made-up strings of letters stand for sentences in scripts that put no blanks between words."""
+    rng = random.Random(7)
+    chinese, thai, plain = ("".join(chr(rng.randint(*span)) for _ in range(250)) for span in ((0x4E00, 0x9000), (0x0E01, 0x0E2E), (97, 122)))
+    sentences = "。".join(chinese[k : k + 15] for k in range(0, 60, 15)) + "。"
+    texts = [f"天地。{sentences}", f"人和。{sentences}山水。", thai[:100], "x\n" + thai[:100], plain, "y\n" + plain, "天地。"]
+    found = {r["doc_id"]: r for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert {i: r["kept_doc_id"] for i, r in found.items()} == {1: 0, 3: 2, 5: 4}
+    assert texts[1][found[1]["start"] : found[1]["end"]] == sentences
+
+
 def test_licences(spark):
     texts = ["CC-BY and cc  by", "Licensed under the Apache License, Version 2.0!", None, "", "acc by", "The GENERAL, public license"]
     got = [tuple(r)[1:7] for r in licences.scan_licences(table(spark, texts)).orderBy("doc_id").collect()]
