@@ -9,9 +9,11 @@ target goes on through all vectors in range, however many there are.  Cosines
 are confirmed in double precision, and a sample of searches is audited against
 a comparison with all vectors; a poor recall repeats the search with a wider beam.
 
-A graph is sent to the executors, so it holds a bounded number of vectors.
-Larger tables are divided by coarse centroids, and a vector searches every part
-that can hold a neighbour, by the angles involved.
+A task holds one graph, so a graph has a bounded number of vectors.  Larger
+tables are divided by coarse centroids, and a vector searches every part that
+can hold a neighbour, by the angles involved.  Graphs are stored as rows, and a
+shuffle brings them together with the vectors that search them, so the driver
+holds centroids and sizes only.
 """
 
 from __future__ import annotations
@@ -37,7 +39,12 @@ DEGREE, CANDIDATES, DETOUR = 24, 96, 1.2
 SAMPLE, AUDITED = 20_000, 200
 BEAMS, RECALL = (16, 64, 256), 0.98
 
+#: Vectors in a stored row of a graph, and the fewest searches that a graph is sent to a task for.
+BLOCK, SEARCHES = 4_096, 5_000
+
 UNIT = "vec_id long, unit array<double>"
+#: Rows of a graph, or of searches in it where neighbours is null; numbers as arrays' bytes.
+BLOCKS = "part long, block int, ids binary, vectors binary, neighbours binary, many binary, medoids binary"
 
 
 def unit_vectors(table: DataFrame) -> DataFrame:
@@ -110,9 +117,15 @@ class Graph:
     #: Where each vector's neighbours begin, and the end of the last.
     begins: np.ndarray
     medoids: np.ndarray
-    centre: np.ndarray
-    #: Cosine of the angle from the centre beyond which nothing has a neighbour here.
-    reach: float
+
+    @classmethod
+    def joined(cls, blocks: list[tuple[bytes, ...]]) -> Graph:
+        """The graph stored in rows, each (ids, vectors, neighbours, many, medoids)."""
+        ids, vectors, neighbours, many, medoids = (
+            np.concatenate([np.frombuffer(one, kind) for one in column])
+            for column, kind in zip(zip(*blocks, strict=True), (np.int64, float, np.int32, np.int32, np.int64), strict=True)
+        )
+        return cls(ids, vectors.reshape(len(ids), -1), neighbours.astype(np.int64), np.concatenate([[0], np.cumsum(many, dtype=np.int64)]), medoids)
 
     def around(self, at: np.ndarray) -> np.ndarray:
         """Distinct neighbours of the vectors at some positions."""
@@ -142,43 +155,77 @@ class Graph:
         return found[scores >= COSINE]
 
 
-def _build(spark: SparkSession, part: DataFrame, size: int, centre: np.ndarray, reach: float) -> Graph:
-    """The graph over a stored part of the vectors."""
-    sample = _sampled(part, size, SAMPLE)
-    cells = centroids(sample, max(1, -(-size // CELL)))
-    held = spark.sparkContext.broadcast(cells)
+def _cells(parts: DataFrame, sizes: DataFrame) -> dict[int, np.ndarray]:
+    """Centroids of the cells of each part, fitted on a sample of it."""
+
+    def fit(pdf):
+        import pandas as pd
+
+        sample = np.vstack(pdf.sort_values("vec_id")["unit"].to_numpy())
+        cells = centroids(sample, max(1, -(-int(pdf["n"].iloc[0]) // CELL)))
+        return pd.DataFrame({"part": pdf["part"].iloc[:1].to_numpy(), "cells": [cells.tobytes()], "k": [len(cells)]})
+
+    share = F.ceil(F.lit(SAMPLE) / F.col("n") * 1_000_000)
+    sample = parts.join(F.broadcast(sizes.select("part", "n")), "part").where(F.pmod(F.xxhash64("vec_id", F.lit(2)), F.lit(1_000_000)) < share)
+    fitted = sample.select("part", "n", "vec_id", "unit").groupBy("part").applyInPandas(fit, "part long, cells binary, k int")
+    return {r["part"]: np.frombuffer(bytes(r["cells"])).reshape(r["k"], -1) for r in fitted.collect()}
+
+
+def _build(parts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The graphs over all parts, stored as rows of ``BLOCKS``."""
+    held = parts.sparkSession.sparkContext.broadcast(_cells(parts, sizes))
 
     def assign():
-        def compute(ids, units):
+        def compute(ids, parts, units):
             if not ids:
-                return [], [], []
-            two = np.argsort(-(np.array(units) @ held.value.T), axis=1)[:, :2]
-            return np.repeat(ids, two.shape[1]), two.ravel(), [u for u in units for _ in range(two.shape[1])]
+                return [], [], [], []
+            vectors, own, rows, cells = np.array(units), np.array(parts), [], []
+            for part in np.unique(own):
+                at = np.flatnonzero(own == part)
+                two = np.argsort(-(vectors[at] @ held.value[part].T), axis=1)[:, :2]
+                rows.append(np.repeat(at, two.shape[1]))
+                cells.append(two.ravel())
+            at = np.concatenate(rows)
+            return np.array(ids)[at], own[at], np.concatenate(cells), [units[k] for k in at]
 
         return compute
 
-    members = written(emit_rows(part, ["vec_id", "unit"], "vec_id long, cell int, unit array<double>", assign), "cells")
-    deals = members.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / LARGEST_CELL).alias("deals"))
-    dealt = members.join(F.broadcast(deals), "cell").withColumn("deal", F.pmod(F.xxhash64("vec_id", "cell"), "deals"))
+    schema = "vec_id long, part long, cell int, unit array<double>"
+    members = written(emit_rows(parts, ["vec_id", "part", "unit"], schema, assign), "cells")
+    deals = members.groupBy("part", "cell").agg(F.ceil(F.count(F.lit(1)) / LARGEST_CELL).alias("deals"))
+    dealt = members.join(F.broadcast(deals), ["part", "cell"]).withColumn("deal", F.pmod(F.xxhash64("vec_id", "cell"), "deals"))
 
     def link(pdf):
         import pandas as pd
 
         ids = pdf["vec_id"].to_numpy()
         lists = pruned_neighbours(np.vstack(pdf["unit"].to_numpy()))
-        return pd.DataFrame({"vec_id": ids, "near": [ids[near] for near in lists]})
+        return pd.DataFrame({"part": pdf["part"].to_numpy(), "vec_id": ids, "near": [ids[near] for near in lists]})
+
+    lists = dealt.groupBy("part", "cell", "deal").applyInPandas(link, "part long, vec_id long, near array<long>")
+    union = lists.groupBy("part", "vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
 
-    lists = dealt.groupBy("cell", "deal").applyInPandas(link, "vec_id long, near array<long>")
-    union = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    rows = part.join(union, "vec_id").orderBy("vec_id").toPandas()
-    ids, vectors = rows["vec_id"].to_numpy(), np.vstack(rows["unit"].to_numpy())
-    one = np.repeat(np.arange(len(ids)), rows["near"].map(len))
-    other = np.searchsorted(ids, np.concatenate([np.zeros(0, np.int64), *rows["near"]]))
-    # Edges lead both ways: a vector that is nobody's neighbour could not be reached.
-    edges = np.unique(np.concatenate([one * len(ids) + other, other * len(ids) + one]))
-    begins = np.searchsorted(edges, np.arange(len(ids) + 1) * len(ids))
-    medoids = np.unique((vectors @ cells.T).argmax(axis=0))
-    return Graph(ids, vectors, edges % len(ids), begins, medoids, centre, reach)
+    def assemble(pdf):
+        import pandas as pd
+
+        pdf = pdf.sort_values("vec_id")
+        part, ids, vectors = int(pdf["part"].iloc[0]), pdf["vec_id"].to_numpy(), np.vstack(pdf["unit"].to_numpy())
+        one = np.repeat(np.arange(len(ids)), pdf["near"].map(len))
+        other = np.searchsorted(ids, np.concatenate([np.zeros(0, np.int64), *pdf["near"]]))
+        # Edges lead both ways: a vector that is nobody's neighbour could not be reached.
+        edges = np.unique(np.concatenate([one * len(ids) + other, other * len(ids) + one]))
+        begins = np.searchsorted(edges, np.arange(len(ids) + 1) * len(ids))
+        neighbours, many = (edges % len(ids)).astype(np.int32), np.diff(begins).astype(np.int32)
+        medoids = np.unique((vectors @ held.value[part].T).argmax(axis=0)).astype(np.int64)
+        rows = []
+        for block, a in enumerate(range(0, len(ids), BLOCK)):
+            b = min(a + BLOCK, len(ids))
+            arrays = ids[a:b], vectors[a:b], neighbours[begins[a] : begins[b]], many[a:b], medoids[: 0 if a else None]
+            rows.append((part, block, *(array.tobytes() for array in arrays)))
+        return pd.DataFrame(rows, columns=["part", "block", "ids", "vectors", "neighbours", "many", "medoids"])
+
+    whole = parts.select("part", "vec_id", "unit").join(union, ["part", "vec_id"])
+    return written(whole.groupBy("part").applyInPandas(assemble, BLOCKS), "vector-graphs")
 
 
 def _sampled(units: DataFrame, size: int, most: int) -> np.ndarray:
@@ -190,14 +237,35 @@ def _sampled(units: DataFrame, size: int, most: int) -> np.ndarray:
 FOUND = "vec_id long, n long, u long, v long"
 
 
-def _search(units: DataFrame, graph: Graph, beam: int) -> DataFrame:
-    """vec_id, n: neighbours of each vector in a graph; u, v: edges that join them, no more than connect them."""
-    held = units.sparkSession.sparkContext.broadcast(graph)
+def _search(units: DataFrame, size: int, graphs: DataFrame, reach: list[tuple[int, np.ndarray, float]], beam: int) -> DataFrame:
+    """vec_id, n: neighbours of each vector in a graph; u, v: edges that join them, no more than connect them.
+
+    ``reach`` has each part's number, its centre and the cosine to it below
+    which nothing has a neighbour there.  The searches in a part are dealt out
+    over several tasks, each with a copy of the graph.
+    """
+    context = units.sparkSession.sparkContext
+    each = min(PART, max(SEARCHES, size * len(reach) // (2 * context.defaultParallelism)))
+    copies = -(-size // each)
+    held = context.broadcast(reach)
+
+    def send():
+        def compute(ids, units):
+            rows = []
+            if ids:
+                ids, vectors = np.array(ids, np.int64), np.array(units)
+                for part, centre, least in held.value:
+                    within = np.flatnonzero(vectors @ centre >= least)
+                    for copy in range(min(copies, len(within))):
+                        at = within[copy::copies]
+                        rows.append((part * copies + copy, 2**31 - 1, ids[at].tobytes(), vectors[at].tobytes(), None, None, None))
+            return zip(*rows, strict=True) if rows else [[]] * 7
+
+        return compute
 
     def start():
-        graph = held.value
-        seen = np.zeros(len(graph.ids), bool)
-        parent = np.arange(len(graph.ids))
+        group, blocks, graph = None, [], None
+        seen = parent = np.zeros(0)
 
         def roots(at: np.ndarray) -> np.ndarray:
             while True:
@@ -206,24 +274,36 @@ def _search(units: DataFrame, graph: Graph, beam: int) -> DataFrame:
                     return at
                 at = up
 
-        def compute(ids, units):
+        def compute(groups, *columns):
+            nonlocal group, blocks, graph, seen, parent
             rows = []
-            for vec_id, unit in zip(ids, units, strict=True):
-                query = np.array(unit)
-                if query @ graph.centre < graph.reach:
+            for own, ids, vectors, *rest in zip(groups, *columns, strict=True):
+                if own != group:
+                    group, blocks, graph = own, [], None
+                if rest[0] is not None:
+                    blocks.append((ids, vectors, *rest))
                     continue
-                near = graph.search(query, beam, seen)
-                near = near[graph.ids[near] != vec_id]
-                if len(near):
-                    rows.append((vec_id, len(near), vec_id, int(graph.ids[near[0]])))
-                    tops = np.unique(roots(near))
-                    parent[near] = parent[tops] = tops[0]
-                    rows += [(vec_id, 0, int(graph.ids[tops[0]]), int(graph.ids[top])) for top in tops[1:]]
+                if graph is None:
+                    graph, blocks = Graph.joined(blocks), []
+                    seen, parent = np.zeros(len(graph.ids), bool), np.arange(len(graph.ids))
+                ids = np.frombuffer(ids, np.int64)
+                for vec_id, query in zip(ids.tolist(), np.frombuffer(vectors).reshape(len(ids), -1), strict=True):
+                    near = graph.search(query, beam, seen)
+                    near = near[graph.ids[near] != vec_id]
+                    if len(near):
+                        rows.append((vec_id, len(near), vec_id, int(graph.ids[near[0]])))
+                        tops = np.unique(roots(near))
+                        parent[near] = parent[tops] = tops[0]
+                        rows += [(vec_id, 0, int(graph.ids[tops[0]]), int(graph.ids[top])) for top in tops[1:]]
             return zip(*rows, strict=True) if rows else ([], [], [], [])
 
         return compute
 
-    return emit_rows(units, ["vec_id", "unit"], FOUND, start)
+    copied = graphs.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    copied = copied.withColumn("part", F.col("part") * copies + F.col("copy")).drop("copy")
+    both = copied.unionByName(emit_rows(units, ["vec_id", "unit"], BLOCKS, send))
+    met = both.repartitionByRange(len(reach) * copies, "part").sortWithinPartitions("part", "block")
+    return emit_rows(met, ["part", "ids", "vectors", "neighbours", "many", "medoids"], FOUND, start)
 
 
 def audited_recall(units: DataFrame, counts: DataFrame, size: int) -> float:
@@ -254,24 +334,20 @@ def near_duplicate_vectors(table: DataFrame) -> DataFrame:
     nothing.  All must have one dimension; ``vec_id`` is unique.  Other columns
     are ignored.
     """
-    spark = table.sparkSession
     units = written(unit_vectors(table), "unit-vectors")
     size = units.count()
     alone = table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not size:
         return alone
     parts = written(_parts(units, size), "vector-parts")
-    graphs = []
-    for row in parts.groupBy("part", "deal").agg(F.count(F.lit(1)).alias("n"), F.min("cosine").alias("low"), F.first("centre").alias("centre")).collect():
+    sizes = written(parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"), F.min("cosine").alias("low"), F.first("centre").alias("centre")), "part-sizes")
+    reach = []
+    for row in sizes.collect():
         widest = min(np.pi, np.arccos(np.clip(row["low"], -1, 1)) + np.arccos(COSINE) + 1e-6)
-        own = parts.where((F.col("part") == row["part"]) & (F.col("deal") == row["deal"])).select("vec_id", "unit")
-        graphs.append(_build(spark, own, row["n"], np.array(row["centre"]), float(np.cos(widest))))
+        reach.append((row["part"], np.array(row["centre"]), float(np.cos(widest)) - 1e-9))
+    graphs = _build(parts, sizes)
     for beam in BEAMS:
-        found = None
-        for graph in graphs:
-            one = _search(units, graph, beam)
-            found = one if found is None else found.unionByName(one)
-        found = written(found, "vector-links")
+        found = written(_search(units, size, graphs, reach, beam), "vector-links")
         counts = written(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "link-counts")
         if audited_recall(units, counts, size) >= RECALL:
             break
@@ -286,8 +362,9 @@ def near_duplicate_vectors(table: DataFrame) -> DataFrame:
 
 
 def _parts(units: DataFrame, size: int) -> DataFrame:
-    """Adds part, deal, centre and cosine (to it): parts around coarse centroids, the too large ones dealt out."""
-    held = units.sparkSession.sparkContext.broadcast(centroids(_sampled(units, size, SAMPLE), -(-size // PART)))
+    """Adds part, centre and cosine (to it): parts around coarse centroids, the too large ones dealt out."""
+    coarse = centroids(_sampled(units, size, SAMPLE), -(-size // PART))
+    held = units.sparkSession.sparkContext.broadcast(coarse)
 
     def start():
         def compute(ids, units):
@@ -299,10 +376,11 @@ def _parts(units: DataFrame, size: int) -> DataFrame:
 
         return compute
 
-    schema = UNIT + ", part int, centre array<double>, cosine double"
+    schema = UNIT + ", part long, centre array<double>, cosine double"
     placed = emit_rows(units, ["vec_id", "unit"], schema, start)
     deals = placed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / PART).alias("deals"))
-    return placed.join(F.broadcast(deals), "part").withColumn("deal", F.pmod(F.xxhash64("vec_id"), "deals")).drop("deals")
+    deal = F.pmod(F.xxhash64("vec_id"), "deals")
+    return placed.join(F.broadcast(deals), "part").withColumn("part", F.col("part") + deal * len(coarse)).drop("deals")
 
 
 def run_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

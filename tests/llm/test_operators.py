@@ -177,6 +177,23 @@ def test_vectors(spark):
     assert vectors.near_duplicate_vectors(data.limit(0)).count() == 0
 
 
+def test_vectors_in_many_parts_stay_off_the_driver(spark, monkeypatch):
+    """Made-up vectors in more parts than one, with no table brought to the driver."""
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    x = np.repeat(rng.normal(size=(60, 16)), 10, axis=0) + rng.normal(size=(600, 16)) * 0.1
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    for name, value in (("PART", 200), ("CELL", 50), ("BLOCK", 64), ("SEARCHES", 100)):
+        monkeypatch.setattr(vectors, name, value, raising=False)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(data), "toPandas", lambda self: pytest.fail("a table was brought to the driver"))
+        found = vectors.near_duplicate_vectors(data)
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    links = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert sum(r["n_links"] for r in found.collect()) >= 0.98 * links.sum() > 0
+
+
 @pytest.mark.parametrize("ddl", ["conv_id long, turn long, role string, text string, position string"])
 def test_conversations(spark, ddl):
     rows = [(1, 0, "user", "q", "x"), (1, 1, "assistant", "a", "x"), (2, 0, "assistant", None, "x"), (2, None, None, "", "x")]
