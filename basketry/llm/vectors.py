@@ -7,7 +7,8 @@ to.  The union of a vector's neighbour lists joins the cells into one graph.
 Every vector then searches it from the medoids nearest to it, and once near its
 target goes on through all vectors in range, however many there are.  Cosines
 are confirmed in double precision, and a sample of searches is audited against
-a comparison with all vectors; a poor recall repeats the search with a wider beam.
+a comparison with all vectors; a poor recall repeats the search with a wider beam,
+and in the end compares each vector with all in the parts within reach.
 
 A task holds one graph, so a graph has a bounded number of vectors.  Larger
 tables are divided by coarse centroids, and a vector searches every part that
@@ -133,8 +134,10 @@ class Graph:
         first = self.begins[at] - np.cumsum(many) + many
         return np.unique(self.neighbours[np.repeat(first, many) + np.arange(many.sum())])
 
-    def search(self, query: np.ndarray, beam: int, seen: np.ndarray) -> np.ndarray:
-        """Positions of all vectors found within range of ``query``; ``seen`` is scratch space, all False."""
+    def search(self, query: np.ndarray, beam: int | None, seen: np.ndarray) -> np.ndarray:
+        """Positions of all vectors found within range of ``query``, without a beam by comparing all; ``seen`` is scratch space, all False."""
+        if beam is None:
+            return np.flatnonzero(self.vectors @ query >= COSINE)
         starts = self.medoids[np.argsort(-(self.vectors[self.medoids] @ query))[:4]]
         found, scores, open_ = starts, self.vectors[starts] @ query, np.ones(len(starts), bool)
         seen[starts] = True
@@ -237,7 +240,7 @@ def _sampled(units: DataFrame, size: int, most: int) -> np.ndarray:
 FOUND = "vec_id long, n long, u long, v long"
 
 
-def _search(units: DataFrame, size: int, graphs: DataFrame, reach: list[tuple[int, np.ndarray, float]], beam: int) -> DataFrame:
+def _search(units: DataFrame, size: int, graphs: DataFrame, reach: list[tuple[int, np.ndarray, float]], beam: int | None) -> DataFrame:
     """vec_id, n: neighbours of each vector in a graph; u, v: edges that join them, no more than connect them.
 
     ``reach`` has each part's number, its centre and the cosine to it below
@@ -307,7 +310,10 @@ def _search(units: DataFrame, size: int, graphs: DataFrame, reach: list[tuple[in
 
 
 def audited_recall(units: DataFrame, counts: DataFrame, size: int) -> float:
-    """Share of the links of a sample of vectors that were found, against a comparison with every vector."""
+    """Share of its links that was found for a vector, against a comparison with every vector: the mean over a sample.
+
+    Each vector counts alike, so a large group's many links do not hide what small groups lose.
+    """
     share = int(np.ceil(min(1.0, AUDITED / max(size, 1)) * 1_000_000))
     sample = units.where(F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < share)
     rows = sample.join(counts, "vec_id", "left").select("vec_id", "unit", F.coalesce("n", F.lit(0)).alias("n")).collect()
@@ -317,12 +323,16 @@ def audited_recall(units: DataFrame, counts: DataFrame, size: int) -> float:
 
     def start():
         def compute(units):
-            return [[int((np.array(units) @ held.value.T >= COSINE).sum())] if units else []]
+            if not units:
+                return [], []
+            linked = (np.array(units) @ held.value.T >= COSINE).sum(axis=0)
+            return np.arange(len(linked), dtype=np.int32), linked
 
         return compute
 
-    true = emit_rows(units, ["unit"], "n long", start).agg(F.sum("n")).first()[0] - len(rows)
-    return sum(r["n"] for r in rows) / true if true else 1.0
+    true = emit_rows(units, ["unit"], "at int, n long", start).groupBy("at").agg(F.sum("n").alias("n")).collect()
+    shares = [min(1.0, rows[r["at"]]["n"] / (r["n"] - 1)) for r in true if r["n"] > 1]
+    return float(np.mean(shares)) if shares else 1.0
 
 
 def near_duplicate_vectors(table: DataFrame) -> DataFrame:
@@ -346,10 +356,10 @@ def near_duplicate_vectors(table: DataFrame) -> DataFrame:
         widest = min(np.pi, np.arccos(np.clip(row["low"], -1, 1)) + np.arccos(COSINE) + 1e-6)
         reach.append((row["part"], np.array(row["centre"]), float(np.cos(widest)) - 1e-9))
     graphs = _build(parts, sizes)
-    for beam in BEAMS:
+    for beam in (*BEAMS, None):
         found = written(_search(units, size, graphs, reach, beam), "vector-links")
         counts = written(found.groupBy("vec_id").agg(F.sum("n").alias("n")), "link-counts")
-        if audited_recall(units, counts, size) >= RECALL:
+        if beam is None or audited_recall(units, counts, size) >= RECALL:
             break
     labels = component_labels(found.select("u", "v"))
     component = F.coalesce("component", "vec_id")

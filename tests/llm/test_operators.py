@@ -194,6 +194,17 @@ def test_vectors_in_many_parts_stay_off_the_driver(spark, monkeypatch):
     assert sum(r["n_links"] for r in found.collect()) >= 0.98 * links.sum() > 0
 
 
+def test_lost_links_of_small_groups_show_in_the_recall(spark, monkeypatch):
+    """Made-up vectors: a group of 100 with all its links found, and 20 pairs whose links are lost."""
+    rows = [(i, [float(k == max(0, (i - 98) // 2)) for k in range(21)]) for i in range(140)]
+    units = spark.createDataFrame(rows, vectors.UNIT)
+    counts = spark.createDataFrame([(i, 99) for i in range(100)], "vec_id long, n long")
+    assert vectors.audited_recall(units, counts, 140) == pytest.approx(100 / 140)
+    monkeypatch.setattr(vectors, "RECALL", 1.1)
+    found = vectors.near_duplicate_vectors(units.withColumnRenamed("unit", "embedding")).orderBy("vec_id").collect()
+    assert [r["n_links"] for r in found] == [99] * 100 + [1] * 40
+
+
 @pytest.mark.parametrize("ddl", ["conv_id long, turn long, role string, text string, position string"])
 def test_conversations(spark, ddl):
     rows = [(1, 0, "user", "q", "x"), (1, 1, "assistant", "a", "x"), (2, 0, "assistant", None, "x"), (2, None, None, "", "x")]
