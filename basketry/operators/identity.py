@@ -134,6 +134,44 @@ def run_country_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return country_spellings(read_table(spark, tables_dir, "purchase_lines"))
 
 
+COUNTRY_ALIASES_SQL = """
+WITH l AS (SELECT lower(trim(alias)) AS alias, trim(country) AS name FROM country_names
+           WHERE trim(alias) <> '' AND trim(country) <> ''),
+n AS (SELECT alias AS key, name FROM l UNION SELECT lower(name), name FROM l),
+k AS (SELECT key, MIN(name) AS name FROM n GROUP BY key HAVING COUNT(*) = 1)
+SELECT p.country AS spelling, ANY_VALUE(k.name) AS country, COUNT(*) AS lines
+FROM purchase_lines p LEFT JOIN k ON k.key = lower(trim(p.country))
+WHERE p.country IS NOT NULL GROUP BY p.country
+"""
+
+
+def country_names_by_key(names: DataFrame) -> DataFrame:
+    """key, name: the country that an alias or a country's own name stands for, in any case and without outer spaces.
+
+    Rows without an alias or a country are ignored.  A text listed for two or
+    more countries stands for none.
+    """
+    listed = names.select(F.trim("alias").alias("alias"), F.trim("country").alias("name")).where(
+        (F.col("alias") != "") & (F.col("name") != "")
+    )
+    keyed = listed.select(F.explode(F.array(F.lower("alias"), F.lower("name"))).alias("key"), "name").distinct()
+    return keyed.groupBy("key").agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("n")).where("n = 1").drop("n")
+
+
+def country_aliases(lines: DataFrame, names: DataFrame) -> DataFrame:
+    """Per country text of the lines: the country it stands for (null when unknown or ambiguous) and its lines.
+
+    Lines are counted by text first, so only one row for each spelling is looked up.
+    """
+    spellings = lines.where(F.col("country").isNotNull()).groupBy(F.col("country").alias("spelling"))
+    counts = spellings.agg(F.count(F.lit(1)).alias("lines")).withColumn("key", F.lower(F.trim("spelling")))
+    return counts.join(country_names_by_key(names), "key", "left").select("spelling", F.col("name").alias("country"), "lines")
+
+
+def run_country_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return country_aliases(read_table(spark, tables_dir, "purchase_lines"), read_table(spark, tables_dir, "country_names"))
+
+
 INVOICE_CUSTOMER_CONFLICTS_SQL = """
 WITH p AS (
   SELECT invoice_no, regexp_replace(trim(customer_id), '^0+', '') AS norm_id, COUNT(*) AS n

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["purchase_lines", "purchase_files", "movie_reviews", "review_flags", "label_words"]
+TABLES = ["purchase_lines", "purchase_files", "movie_reviews", "review_flags", "label_words", "country_names"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
