@@ -42,6 +42,24 @@ def dense_ids(df: DataFrame, order: list[Column | str], id_col: str = "id") -> D
     )
 
 
+def running_total(df: DataFrame, order: str, value: str, total: str) -> DataFrame:
+    """``df`` plus ``total``: the sum of ``value`` over all rows with a smaller ``order`` (unique).
+
+    Rows are range-partitioned and added up within their partition; only one
+    row per partition is ordered in a single task.
+    """
+    checkpoint_root(df.sparkSession)
+    parted = df.orderBy(order).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parted.groupBy("_part").agg(F.sum(value).alias("_sum")).select(
+        F.col("_part").alias("_of"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
+    )
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = parted.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    joined = local.join(starts, F.col("_part") == F.col("_of"))
+    return joined.select(*df.columns, (F.col("_start") + F.col("_local")).alias(total))
+
+
 NUMBER_PURCHASE_ROWS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY landed_at, file_key, line_no, invoice_no NULLS FIRST,
        stock_code NULLS FIRST, description NULLS FIRST, quantity NULLS FIRST, invoice_date NULLS FIRST,

@@ -440,13 +440,12 @@ def late_purchase_lines(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, dated lines, lines landing over 7 days after invoice, worst lag in days."""
     t = spread(lines.select("file_key", "landed_at", "invoice_date"))
     t = t.select("file_key", "landed_at", parse_invoice_date("invoice_date").alias("invoice_date"))
-    lag_s = F.timestamp_diff("SECOND", F.col("invoice_date"), F.col("landed_at"))
-    t = t.withColumn("lag_s", lag_s)
+    t = t.withColumn("lag", F.timestamp_diff("MICROSECOND", F.col("invoice_date"), F.col("landed_at")))
     return t.groupBy("file_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count("invoice_date").alias("dated"),
         F.count(F.when(F.expr("landed_at > invoice_date + INTERVAL 7 DAYS"), F.lit(1))).alias("late"),
-        F.floor(F.max("lag_s") / 86400).cast("int").alias("max_lag_days"),
+        F.floor(F.max("lag") / 86_400_000_000).cast("int").alias("max_lag_days"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketry.operators.loading import TYPED_COLUMNS, check_rows, loaded, rejected
-from basketry.schemas import JDBC_PURCHASE_COLUMNS
+from basketry.schemas import WIDTHS, purchase_column_list
 from basketry.session import read_table, scratch_path
 from basketry.sinks import tables
 from basketry.sources import jdbc, landing
@@ -31,6 +31,9 @@ TRANSFER_COLUMNS = (
     "invoice_date timestamp_ntz, unit_price decimal(18,4), customer_id bigint, country string"
 )
 
+# The same for a relational database.
+JDBC_TRANSFER_COLUMNS = purchase_column_list(with_id=False).replace(f"customer_id VARCHAR({WIDTHS['customer_id']})", "customer_id BIGINT")
+
 
 @dataclass
 class ParquetTarget:
@@ -82,25 +85,23 @@ class CatalogTarget:
 
 @dataclass
 class JdbcTarget:
-    """A JDBC table, created when absent with the given text column types; appended in batches."""
+    """A table of a relational database, created from a column list when absent; appended in batches."""
 
     spark: SparkSession
     url: str
     table: str
-    column_types: str = JDBC_PURCHASE_COLUMNS
+    columns: str = JDBC_TRANSFER_COLUMNS
     batch_rows: int = 1000
 
     def ensure(self) -> None:
-        return None  # the first append creates the table from ``column_types``
+        jdbc.create_table_if_absent(self.spark, self.url, self.table, self.columns)
 
     def append(self, df: DataFrame) -> None:
-        types = ", ".join(
-            part for part in self.column_types.split(", ") if part.split(" ")[0] in df.columns
-        )
-        jdbc.append(df, self.url, self.table, types or None, self.batch_rows)
+        self.ensure()
+        jdbc.append(df.select(*jdbc.column_list(self.columns)), self.url, self.table, batch_rows=self.batch_rows)
 
     def read(self) -> DataFrame:
-        return jdbc.read_table(self.spark, self.url, self.table)
+        return jdbc.read_spread(self.spark, self.url, self.table, "invoice_date")
 
 
 def _transfer(selected: DataFrame, target, quarantine: str | None) -> DataFrame:

@@ -78,14 +78,18 @@ METRIC_SCHEMA = T.StructType(
 )
 
 
-def jdbc_text_columns(text_type: str = "VARCHAR") -> str:
-    """Column types for creating JDBC purchase tables: the text widths, enforced by the database.
+def purchase_column_list(text_type: str = "VARCHAR", with_id: bool = True) -> str:
+    """Column list of a relational purchases table, text bounded by the stored widths.
 
-    ``text_type`` is the database's bounded text type: VARCHAR for most
-    databases; embedded Derby needs CLOB, since Spark binds null strings as
-    CLOB there.
+    ``text_type`` is the database's bounded text type: VARCHAR for most, CLOB
+    for embedded Derby, where Spark binds null strings as CLOB.
     """
-    return ", ".join(f"{c} {text_type}({w})" for c, w in WIDTHS.items())
-
-
-JDBC_PURCHASE_COLUMNS = jdbc_text_columns()
+    kinds = {
+        "purchase_id": "BIGINT",
+        "quantity": "INTEGER",
+        "invoice_date": "TIMESTAMP",
+        "unit_price": "DECIMAL(18,4)",
+        **{c: f"{text_type}({w})" for c, w in WIDTHS.items()},
+    }
+    names = PURCHASES_SCHEMA.fieldNames() if with_id else FIELDS
+    return ", ".join(f"{name} {kinds[name]}" for name in names)
