@@ -10,9 +10,11 @@ input.  Outputs are exactly-once:
 - stateless jobs append to a Parquet file sink, whose commit log makes
   each micro-batch visible exactly once;
 - per-customer aggregations run in update mode: each trigger emits the new
-  totals of the customers it changed, and ``foreachBatch`` merges them into
-  an output table bucketed by a hash of the key, rewriting only the buckets
-  it touched (totals, not deltas, so replaying a batch changes nothing);
+  totals of the customers it changed, which ``foreachBatch`` adds to the output
+  as that batch's own partition; readers take each customer's latest row.
+  Nothing written earlier is touched, so a crash loses nothing, and a replayed
+  batch replaces itself.  Now and then all latest rows are stored together, and
+  older batches are no longer read;
 - small aggregations (one row per day) run in complete mode and overwrite
   their output folder with the whole current result;
 - file ingestion writes each micro-batch to its own ``batch_id`` partition
@@ -44,6 +46,7 @@ from basketry.operators.loading import TYPED_COLUMNS, check_rows, loaded, reject
 from basketry.operators.purchases import TYPED_LINES_SQL, customer_spend
 from basketry.operators.reviews import label_reviews
 from basketry.sinks import tables
+from basketry.sinks.versions import VersionedTables
 from basketry.sources import landing
 
 SPEND_TYPE = "decimal(38,4)"
@@ -67,43 +70,47 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-# Buckets of the merged per-customer outputs.  Each trigger rewrites the buckets
-# it touched, so size this so that one bucket is about a file's worth of rows.
-OUTPUT_BUCKETS = 16
+#: Batches after which the latest rows of all keys are stored together.
+COMPACT_EVERY = 50
 
 
-def merge_by_key(
-    batch: DataFrame, batch_id: int, output: str, key: str, buckets: int = OUTPUT_BUCKETS
-) -> None:
-    """Upsert ``batch`` (one row per key, current values) into the bucketed table at ``output``.
+def _changes_path(output: str) -> str:
+    return posixpath.join(output, "changes")
 
-    Rows of the touched buckets are read (partition pruning skips the
-    rest), the keys in ``batch`` are replaced, and the touched buckets are
-    written back with dynamic partition overwrite.  The job reads the very
-    buckets it replaces; that is safe because the new files are staged and
-    the old ones only replaced when the job commits, so a retried task
-    still reads the old files.
+
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
+def merge_by_key(batch: DataFrame, batch_id: int, output: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Upsert ``batch`` (one row per key with its current values, key column first) into the table at ``output``.
+
+    The rows are stored beside those of earlier batches.  Every
+    ``compact_every`` batches the latest row of each key goes into a new base
+    table (see ``compact``), so reading never has to go further back.
     """
-    spark = batch.sparkSession
-    updates = batch.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets))).persist()
-    try:
-        touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        schema = updates.schema
-        existing = tables.read_or_empty(spark, output, schema).where(F.col("bucket").isin(touched))
-        kept = existing.join(updates.select(key), key, "left_anti")
-        merged = kept.unionByName(updates)
-        # One file per touched bucket, so the table does not fill with small files.
-        tables.replace_partitions(merged.repartition("bucket"), output, ["bucket"])
-    finally:
-        updates.unpersist()
+    tables.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), _changes_path(output), ["batch_id"])
+    if batch_id and batch_id % compact_every == 0:
+        compact(batch.sparkSession, output, batch.schema, batch_id)
+
+
+def compact(spark: SparkSession, output: str, schema: T.StructType, batch_id: int) -> None:
+    """Store the latest row of every key up to a finished batch as the new base; batches up to it may then be deleted."""
+    versions = VersionedTables(output)
+    folder = versions.new_folder()
+    read_merged(spark, output, schema).write.parquet(versions.path(folder, "base"))
+    versions.switch(spark, (str(batch_id), folder))
 
 
 def read_merged(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """The current rows of a bucketed output table, without the bucket column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    return tables.read_or_empty(spark, output, full).drop("bucket")
+    """The current row of every key (the first column): the latest of the base table and the batches after it."""
+    changes = tables.read_or_empty(spark, _changes_path(output), _with_batch(schema))
+    base = VersionedTables(output).log(spark).orderBy(F.col("number").desc()).first()
+    if base is not None:
+        kept = tables.read_or_empty(spark, VersionedTables(output).path(base["folder"], "base"), schema)
+        changes = changes.where(F.col("batch_id") > int(base["version"])).unionByName(kept.withColumn("batch_id", F.lit(-1).cast("long")))
+    latest = F.max_by(F.struct(*schema.fieldNames()), "batch_id")
+    return changes.groupBy(F.col(schema.fieldNames()[0]).alias("_key")).agg(latest.alias("row")).select("row.*")
 
 
 def _overwrite_each_batch(output: str):
@@ -126,7 +133,7 @@ CUSTOMER_SPEND_SCHEMA = T.StructType(
 
 
 def stream_customer_spend(
-    lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None, buckets: int = OUTPUT_BUCKETS
+    lines: DataFrame, output: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``output`` equal to customer_spend over every purchase line landed so far.
 
@@ -134,7 +141,7 @@ def stream_customer_spend(
     """
     agg = customer_spend(lines)
     writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda b, i: merge_by_key(b, i, output, "customer_id", buckets)
+        lambda b, i: merge_by_key(b, i, output)
     )
     return _start(writer, checkpoint, trigger)
 
@@ -234,7 +241,6 @@ def stream_user_behavior_metric(
     output: str,
     checkpoint: str,
     trigger: dict | None = None,
-    buckets: int = OUTPUT_BUCKETS,
 ) -> StreamingQuery:
     """Keep ``output`` equal to the behaviour metric over both streams read so far.
 
@@ -245,7 +251,7 @@ def stream_user_behavior_metric(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(metric_from_state(batch, run_date), batch_id, output, "cid", buckets)
+        merge_by_key(metric_from_state(batch, run_date), batch_id, output)
 
     writer = behaviour_state(lines, flags).writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, trigger)
