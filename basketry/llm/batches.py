@@ -13,6 +13,18 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 Compute = Callable[..., Sequence]
 
 
+#: Bytes of a batch, on average, that become Python objects at a time; a longer text does so alone.
+SLICE_BYTES = 4 << 20
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of some batches in order, in batches of a bounded size."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], added: str, start: Callable[[], Compute]) -> DataFrame:
     """``df`` with the columns ``added`` (a DDL string), computed from the columns ``inputs``.
 
@@ -30,7 +42,7 @@ def add_columns(df: DataFrame, inputs: Sequence[str], added: str, start: Callabl
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in slices(batches):
             values = compute(*(batch.column(name).to_pylist() for name in inputs))
             made = {name: pa.array(v, arrow.field(name).type) for name, v in zip(order, values, strict=True)}
             yield pa.RecordBatch.from_arrays(
@@ -46,7 +58,7 @@ def emit_rows(df: DataFrame, inputs: Sequence[str], schema: str, start: Callable
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        for batch in batches:
+        for batch in slices(batches):
             values = compute(*(batch.column(name).to_pylist() for name in inputs))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, f.type) for v, f in zip(values, arrow, strict=True)], schema=arrow

@@ -8,20 +8,25 @@ agree by chance) estimates their similarity, and pairs that may reach the
 threshold are confirmed on their whole texts.
 
 Documents with equal shingle sets count as one from the start.  Where many
-meet, they are compared with one of them first and joined to its component;
-only documents that are still apart are compared further, so a large group of
-copies costs one comparison per copy rather than one per pair.
+meet, each is compared with one of them and joined to its component, so a large
+group of copies costs one comparison per copy rather than one per pair.
+
+Documents that meet and are still apart afterwards mostly share a passage that
+many others hold too.  They are compared further only where they share rare
+shingles: with all shingles in one order, the rarest first, two sets that reach
+the threshold have one in common among the first quarter of each.  A passage that
+is common comes later in that order and brings no documents together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.batches import emit_rows
@@ -37,8 +42,8 @@ BROADCAST_IDS = 4_000_000
 
 #: Pairs whose shingle sets a task holds at a time.
 PAIRS_AT_ONCE = 256
-#: Pairs in common buckets, per document, that are compared at once instead of turn by turn.
-FEW_PAIRS = 4
+#: Times that the documents of a bucket are each compared with one of them.
+TURNS = 2
 
 _BITS = 64 - REGISTERS.bit_length() + 1
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -189,24 +194,24 @@ def _bands(nodes: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Of the pairs (a, b), those of different components whose whole texts reach the threshold, as edges (u, v)."""
+    """Of the pairs (a, b), those of different components whose whole texts reach the threshold, as edges (u, v) of their components."""
 
     def side(name: str) -> DataFrame:
         return nodes.select(*(F.col(c).alias(c2) for c, c2 in (("id", name), ("component", f"component_{name}"), ("n_shingles", f"n_{name}"), ("registers", f"registers_{name}"))))
 
     def likely():
-        def compute(a, b, *columns):
+        def compute(a, b, component_a, component_b, *columns):
             if not a:
-                return [], []
+                return [], [], [], []
             keep = estimates(*columns) >= PERCENT / 100 - SLACK
-            return np.array(a)[keep], np.array(b)[keep]
+            return [np.array(ids)[keep] for ids in (a, b, component_a, component_b)]
 
         return compute
 
     apart = pairs.join(side("a"), "a").join(side("b"), "b").where("component_a <> component_b")
     sized = apart.where(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
-    columns = ["a", "b", "registers_a", "registers_b", "n_a", "n_b"]
-    found = written(emit_rows(sized, columns, "a long, b long", likely), "likely-pairs")
+    columns = ["a", "b", "component_a", "component_b", "registers_a", "registers_b", "n_a", "n_b"]
+    found = written(emit_rows(sized, columns, "a long, b long, u long, v long", likely), "likely-pairs")
 
     needed = written(found.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
     if needed.count() <= BROADCAST_IDS:
@@ -214,17 +219,17 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     texts = written(docs.select("doc_id", "text").join(needed, "doc_id", "left_semi"), "compared-texts")
 
     def confirm():
-        def compute(a, b, texts_a, texts_b):
+        def compute(a, b, u, v, texts_a, texts_b):
             edges = []
             for at in range(0, len(a), PAIRS_AT_ONCE):
                 part = slice(at, at + PAIRS_AT_ONCE)
                 texts = dict(zip(a[part] + b[part], texts_a[part] + texts_b[part], strict=True))
                 sets = dict(zip(texts, shingle_sets(texts.values()), strict=True))
-                for left, right in zip(a[part], b[part], strict=True):
+                for left, right, *edge in zip(a[part], b[part], u[part], v[part], strict=True):
                     own, other = sets[left], sets[right]
                     shared = len(np.intersect1d(own, other, assume_unique=True))
                     if 100 * shared >= PERCENT * (len(own) + len(other) - shared):
-                        edges.append((left, right))
+                        edges.append(edge)
             return zip(*edges, strict=True) if edges else ([], [])
 
         return compute
@@ -232,7 +237,39 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
     both = found.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
     )
-    return emit_rows(both, ["a", "b", "text_a", "text_b"], "u long, v long", confirm)
+    return emit_rows(both, ["a", "b", "u", "v", "text_a", "text_b"], "u long, v long", confirm)
+
+
+def _sharing_rare(apart: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the documents in ``apart`` (id, component) that share a rare enough shingle to reach the threshold.
+
+    Shingles are ordered by how many of these documents hold them, then by hash.
+    """
+
+    def start():
+        def compute(ids, texts):
+            sets = list(shingle_sets(texts))
+            sizes = [len(s) for s in sets]
+            hashes = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+            return np.repeat(np.array(ids, np.int64), sizes), np.repeat(np.array(sizes, np.int64), sizes), hashes
+
+        return compute
+
+    texts = docs.select("doc_id", "text").join(apart, docs["doc_id"] == apart["id"], "left_semi")
+    every = written(emit_rows(texts, ["doc_id", "text"], "id long, n long, shingle long", start), "shingles")
+    shared = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own = Window.partitionBy("id")
+    # Shingles of one document alone come first in the order and need no row.
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("holders", "shingle"))
+    placed = every.join(shared, "shingle").select("shingle", "id", "n", place.alias("place"))
+    first = placed.where(f"100 * (place - 1) <= (100 - {PERCENT}) * n").join(apart, "id")
+    first = written(first, "rare-shingles")
+    a, b = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "place", "component"))) for side in "ab")
+    # From the first shared shingle on, enough must be left of both documents.
+    enough = f"(100 + {PERCENT}) * (1 + least(n_a - place_a, n_b - place_b)) >= {PERCENT} * (n_a + n_b)"
+    sized = f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)"
+    met = (a["shingle"] == b["shingle"]) & F.expr("id_a < id_b") & F.expr("component_a <> component_b") & F.expr(sized) & F.expr(enough)
+    return a.join(b, met).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -250,40 +287,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")),
         "distinct-sets",
     )
-    size = classes.count()
-    nodes, links = classes.withColumn("component", F.col("id")), None
+    nodes = classes.withColumn("component", F.col("id"))
     members = _bands(nodes)
-    for turn in count():
-        # Each turn compares the members of a bucket with another one of them, until few pairs are left or none links.
+    for turn in range(TURNS):
         order = F.lit((turn * 0x5851F42D4C957F2D) & (2**63 - 1))
-        mixed = written(
-            members.groupBy("bucket")
-            .agg(F.min(F.col("id").bitwiseXOR(order)).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low <> high")
-            .select("bucket", F.col("first").bitwiseXOR(order).alias("b")),
-            "mixed-buckets",
-        )
-        # Components only grow, so a bucket that one of them fills needs no further look.
-        met = written(members.join(mixed, "bucket"), "bucket-members")
-        shares = met.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-        apart = shares.agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-        if (apart.agg(F.sum("pairs")).first()[0] or 0) <= FEW_PAIRS * size:
-            break
+        met = _apart(members, order)
         pairs = met.where("id <> b").select(F.col("id").alias("a"), "b").distinct()
-        found = written(_confirmed(pairs, nodes, docs), "links")
-        if found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        nodes = _labelled(classes, component_labels(links))
+        nodes = _joined(nodes, _confirmed(pairs, nodes, docs))
         members = met.select("bucket", "id").join(nodes.select("id", "component"), "id")
-
-    # What is still apart in a common bucket is compared pair by pair.
-    left = met.select("bucket", "id", "component")
-    right = left.toDF("bucket", "id_b", "component_b")
-    pairs = left.join(right, "bucket").where("component < component_b").select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-    found = written(_confirmed(pairs.distinct(), nodes, docs), "links")
-    if not found.isEmpty():
-        nodes = _labelled(classes, component_labels(found if links is None else links.unionByName(found)))
+    apart = written(_apart(members, F.lit(0)).select("id", "component").distinct(), "still-apart")
+    nodes = _joined(nodes, _confirmed(_sharing_rare(apart, docs), nodes, docs))
 
     components = written(nodes.select("digest", "component"), "components")
     component = F.coalesce("component", "doc_id")
@@ -292,9 +305,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def _labelled(classes: DataFrame, labels: DataFrame) -> DataFrame:
-    joined = classes.join(labels, classes["id"] == labels["node"], "left")
-    return written(joined.select(*classes.columns, F.coalesce("component", "id").alias("component")), "labelled-sets")
+def _apart(members: DataFrame, order: F.Column) -> DataFrame:
+    """bucket, id, component, b: members of buckets that hold several components, with one of the bucket's documents."""
+    mixed = written(
+        members.groupBy("bucket")
+        .agg(F.min(F.col("id").bitwiseXOR(order)).alias("first"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low <> high")
+        .select("bucket", F.col("first").bitwiseXOR(order).alias("b")),
+        "mixed-buckets",
+    )
+    return written(members.join(mixed, "bucket"), "bucket-members")
+
+
+def _joined(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """``nodes`` with the components joined that new edges (u, v) link."""
+    links = written(found, "links")
+    if links.isEmpty():
+        return nodes
+    labels = component_labels(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    joined = nodes.join(labels, "component", "left").withColumn("component", F.coalesce("joined", "component"))
+    return written(joined.select(*nodes.columns), "joined-components")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

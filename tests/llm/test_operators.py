@@ -65,8 +65,8 @@ def test_near_duplicates(spark, monkeypatch):
     words = base.split()
     texts = [base, base.upper(), " ".join([*words[:40], "new", *words[41:]]), prose(2), None, "", "one two", "ONE  two", "one three"]
     want = [0, 0, 0, 3, 4, 5, 6, 6, 8]
-    for few in (4, 0):
-        monkeypatch.setattr(copies, "FEW_PAIRS", few)
+    for turns in (2, 0):
+        monkeypatch.setattr(copies, "TURNS", turns)
         got = copies.near_duplicates(table(spark, texts)).orderBy("doc_id").collect()
         assert [r["component_id"] for r in got] == want
         assert [r["n_shingles"] for r in got][3:] == [76, 0, 0, 1, 1, 1]
