@@ -19,7 +19,9 @@ import os
 import re
 import unicodedata
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,10 +31,12 @@ from basketry.session import read_table, written
 CAPACITY = 2048
 #: Closes every document in the token stream.
 END_ID = 0
-#: Words whose token ids a task remembers before it starts over.
-REMEMBERED = 250_000
-#: A comma or full stop that follows another sign, with which it forms one token.
-_JOINED_SIGN = re.compile(r"(?:[^\w\s]|_)[,.](?=\s)")
+#: New words after which a task forgets those that it has not met since as many before.
+REMEMBERED = 150_000
+#: Words of letters only that are tokenised in one string.
+TOGETHER = 64
+#: A comma or full stop that follows another sign, with which it forms one token; the four separators are signs here.
+_JOINED_SIGN = re.compile(r"[,.](?=\s)(?<=[^\w\s][,.]|[_\x1c-\x1f][,.])")
 #: Documents tokenised at a time, to keep a task's memory small.
 SLICE = 256
 
@@ -41,11 +45,11 @@ def words_of(text: str | None) -> list[str]:
     """Parts of a text that the tokenizer handles one by one: cut at blanks, and before commas and full stops.
 
     Case is dropped first, as the tokenizer does.  Texts for which that could
-    change a token (signs in a row, decomposed letters, a capital sigma) are
-    only cut at blanks.
+    change a token (signs in a row, decomposed letters, a capital sigma, a capital
+    i with a dot, which becomes a sign of its own) are only cut at blanks.
     """
     text = text or ""
-    if "\u03a3" in text or not unicodedata.is_normalized("NFC", text) or _JOINED_SIGN.search(text):
+    if "\u03a3" in text or "\u0130" in text or not unicodedata.is_normalized("NFC", text) or _JOINED_SIGN.search(text):
         return text.replace("\n", " ").split(" ")
     return text.lower().replace("\n", " ").replace(", ", " , ").replace(". ", " . ").split(" ")
 
@@ -64,17 +68,31 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         parts = [words_of(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list(set().union(*parts).difference(known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = array.array("I", found.ids).tobytes()
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        new = set().union(*parts).difference(known)
+        seen = new.intersection(before)
+        known.update((word, before[word]) for word in seen)
+        self._learn(new - seen)
         return [b"".join(map(known.__getitem__, words)) for words in parts]
 
+    def _learn(self, words: set[str]) -> None:
+        """Tokenises words: those of letters many at a time, as each of them is one word to the tokenizer, the others alone."""
+        letters = [word for word in words if word.lower().isalpha()]
+        others = list(words.difference(letters))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
+            self.known[word] = array.array("I", found.ids).tobytes()
+        groups = [letters[i : i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
+        for group, found in zip(groups, self.tokenizer.encode_batch(list(map(" ".join, groups)), add_special_tokens=False), strict=True):
+            ids = array.array("I", found.ids).tobytes()
+            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(group)))).tolist()
+            self.known.update(zip(group, [ids[a:b] for a, b in pairwise([0, *ends])], strict=True))
+
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
     """doc_id, piece, start, length, token_ids: each document's ids and ``END_ID``, cut only above ``capacity``.
