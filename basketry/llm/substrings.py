@@ -12,14 +12,15 @@ the common prefix of neighbours.  A stack scan lists its intervals, each the
 set of all occurrences that share a depth; those whose left sides agree far
 enough to fill 200 bytes are repeats, each extended to the left until its
 occurrences differ.  Equal surroundings are counted once beforehand.  An anchor
-with very many different surroundings is too much for one task; its windows
-are counted by their hashes instead, spread over all tasks.
+with very many different surroundings is too much for one task; runs of its
+windows are compared by their hashes instead, spread over all tasks.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 
 import numpy as np
 import xxhash
@@ -37,6 +38,10 @@ SLICE_BYTES = 2_000_000
 ARRAY_SIZE = 200
 #: Bits of the filter that keeps most unique anchors out; it only saves work, whatever the corpus.
 FILTER_BITS = 27
+#: Bits of the filter that one row brings to the driver.
+BLOCK_BITS = 15
+#: Neighbouring windows of an anchor that are judged together, in turn; a part that is not settled is divided further.
+PARTS = (29, 5, 1)
 
 
 def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
@@ -137,11 +142,22 @@ def _filter(docs: DataFrame) -> np.ndarray:
 
     counts = emit_rows(docs, ["text"], "gram long, n long", start).groupBy("gram").agg(F.sum("n").alias("n"))
     bit = F.shiftrightunsigned("gram", 64 - FILTER_BITS)
-    words = counts.where("n > 1").groupBy(F.shiftright(bit, 5).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - FILTER_BITS}) & 31 as int))")).alias("bits"))
-    table = words.toPandas()
-    packed = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    packed[table["word"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64)
-    return packed
+    placed = counts.where("n > 1").select(F.shiftright(bit, BLOCK_BITS).alias("block"), bit.bitwiseAND((1 << BLOCK_BITS) - 1).cast("int").alias("at"))
+
+    def pack():
+        def packed(places):
+            bits = np.zeros(1 << BLOCK_BITS, np.uint8)
+            bits[places] = 1
+            return np.packbits(bits, bitorder="little").tobytes()
+
+        return lambda blocks, places: (blocks, list(map(packed, places)))
+
+    # The driver gets the finished bits, 16 MB at most, not a row for each.
+    grouped = placed.groupBy("block").agg(F.collect_set("at").alias("places"))
+    table = np.zeros((1 << (FILTER_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
+    for block, bits in emit_rows(grouped, ["block", "places"], "block long, bits binary", pack).collect():
+        table[block] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
 
 
 OCCURRENCES = "gram long, context long, doc_id long, at long, shortest long, before binary, after binary"
@@ -159,7 +175,7 @@ def _occurrences(docs: DataFrame, packed: np.ndarray) -> DataFrame:
             for begin, own in _slices(texts):
                 text, at, first, last, grams = anchors(own)
                 bits = (grams >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-                maybe = packed[bits >> 5] >> (bits & 31).astype(np.uint32) & 1 == 1
+                maybe = packed[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
                 columns = (c[maybe].tolist() for c in (text, at, first, last, grams.view(np.int64)))
                 for k, p, a, b, gram in zip(*columns, strict=True):
                     before, after = own[k][a:p][::-1], own[k][p : b + LENGTH]
@@ -196,28 +212,45 @@ def _by_suffix_array(contexts: DataFrame) -> DataFrame:
     return emit_rows(grouped, ["members"], REACH, start)
 
 
-def _by_windows(contexts: DataFrame) -> DataFrame:
-    """The same for anchors with very many surroundings, by counting each of their windows."""
+def _by_parts(contexts: DataFrame) -> DataFrame:
+    """The same for anchors with very many surroundings, by comparing runs of neighbouring windows over all tasks.
 
-    def start():
-        def compute(contexts, shortest, before, after):
-            rows = []
-            for context, least, left, right in zip(contexts, shortest, before, after, strict=True):
-                whole = left[::-1] + right
-                for back in range(least, len(left) + 1):
-                    begin = len(left) - back
-                    rows.append((xxhash.xxh3_64_intdigest(whole[begin : begin + LENGTH], back) - 2**63, context, back))
-            return zip(*rows, strict=True) if rows else ([], [], [])
+    A run of windows repeats to both its ends where all the text that it covers
+    occurs again.  None of its windows repeats where not even the text that they
+    have in common does.  Runs between the two are divided, down to single windows.
+    """
+    backs = LENGTH - GRAM + 1
+    undecided = contexts.select("context", F.lit(0).alias("low"), F.lit(backs - 1).alias("high"))
+    reach, whole = [], backs
+    for turn, size in enumerate(PARTS):
+        lows = F.array(*(F.col("low") + begin for begin in range(0, whole, size)))
+        parts = undecided.select("context", F.explode(lows).alias("low"), F.col("high").alias("end"))
+        parts = parts.select("context", "low", F.least(F.col("low") + size - 1, "end").alias("high")).where("low <= high")
+        own = parts.join(contexts, "context").select(
+            "*", F.greatest("low", "shortest").alias("least"), F.least("high", F.length("before")).alias("most")
+        )
+        texts = own.where("least <= most").select(
+            "context", "low", "high", "least", "most", _hash("low", "high").alias("common"), _hash("most", "least").alias("covered")
+        )
+        texts = written(texts, f"window-runs-{turn}")
+        alike = texts.groupBy("common", "covered").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("one"))
+        shared = alike.groupBy("common").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).where("n > 1")
+        repeated = alike.where("n > 1").select("covered", "one")
+        judged = texts.join(shared.select("common", "kinds"), "common").join(repeated, "covered", "left")
+        judged = written(judged, f"shared-runs-{turn}")
+        reach.append(judged.where("one is not null").select("context", F.col("most").alias("left"), (LENGTH - F.col("least")).alias("right")))
+        # One of each settled kind stays, for the others to be compared with.
+        undecided = judged.where("kinds > 1 and (one is null or one = context)").select("context", "low", "high")
+        whole = size
+    return reduce(DataFrame.unionAll, reach).groupBy("context").agg(
+        F.max("left").cast("long").alias("reach_left"), F.max("right").cast("long").alias("reach_right")
+    )
 
-        return compute
 
-    windows = written(
-        emit_rows(contexts, ["context", "shortest", "before", "after"], "window long, context long, back long", start), "windows"
-    )
-    repeated = written(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "repeated-windows")
-    return windows.join(repeated, "window").groupBy("context").agg(
-        F.max("back").alias("reach_left"), (LENGTH - F.min("back")).alias("reach_right")
-    )
+def _hash(back: str, least: str) -> F.Column:
+    """Hash of the text from ``back`` bytes before an anchor to the end of the window that starts ``least`` bytes before it."""
+    before, after = F.substring("before", F.lit(1), F.col(back)), F.substring("after", F.lit(1), LENGTH - F.col(least))
+    return F.xxhash64(F.lit(0), before, after, back, least)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -234,13 +267,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "surroundings",
     )
     sizes = written(contexts.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where("size > 1"), "anchor-sizes")
-    several = contexts.join(sizes, "gram")
+    several = contexts.join(sizes.where(F.col("size") <= ARRAY_SIZE), "gram")
+    many = written(contexts.join(sizes.where(F.col("size") > ARRAY_SIZE), "gram"), "many-surroundings")
     copied = contexts.where("n > 1").select(
         "context", F.length("before").cast("long").alias("reach_left"), F.length("after").cast("long").alias("reach_right")
     )
-    partly = _by_suffix_array(several.where(F.col("size") <= ARRAY_SIZE)).unionByName(
-        _by_windows(several.where(F.col("size") > ARRAY_SIZE))
-    )
+    partly = _by_suffix_array(several).unionByName(_by_parts(many))
     reach = written(copied.unionByName(partly), "reach")
     return found.select("context", "doc_id", "at").join(reach, "context").select(
         "doc_id", (F.col("at") - F.col("reach_left")).alias("start"), (F.col("at") + F.col("reach_right")).alias("end")
@@ -264,8 +296,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     A null text is empty.  Cuts can fall inside a character, so ``kept`` is
     binary.  Other columns pass through; columns of the added names are replaced.
     """
-    spans = repeated_spans(docs.select("doc_id", "text")).distinct()
-    per_doc = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    spans = repeated_spans(docs.select("doc_id", "text"))
+    per_doc = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     joined = docs.join(per_doc, docs["doc_id"] == per_doc["_id"], "left").drop("_id")
 
     def start():

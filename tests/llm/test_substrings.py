@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 from basketry.llm import substrings
 
 SCHEMA = "doc_id long, text string, kept int"
@@ -62,6 +64,46 @@ def test_large_anchors_are_counted_by_windows(spark, monkeypatch):
     assert digests(spark, texts) == by_counting(texts)
 
 
+def test_a_passage_in_many_surroundings_takes_few_rows_each(spark, monkeypatch):
+    """Made-up documents that all hold one passage, each between words of its own."""
+    rng = random.Random(3)
+    own = lambda: "".join(rng.choice("abcdefgh ") for _ in range(300))
+    passage, stored = own() + own(), []
+
+    def keep(df, name):
+        stored.append(written(df, name))
+        return stored[-1]
+
+    written = substrings.written
+    monkeypatch.setattr(substrings, "written", keep)
+    monkeypatch.setattr(substrings, "ARRAY_SIZE", 50)
+    texts = [own() + passage[rng.randint(0, 99) :] + own() for _ in range(150)]
+    assert digests(spark, texts) == by_counting(texts)
+    anchors = stored[0].count()
+    assert max(table.count() for table in stored) <= 6 * anchors
+
+
+def test_the_driver_gets_no_row_per_repeated_anchor(spark, monkeypatch):
+    """A made-up text of a megabyte, twice: over ten thousand anchors repeat."""
+    brought = []
+
+    def watch(name):
+        method = getattr(DataFrame, name)
+
+        def call(self, *args):
+            brought.append(method(self, *args))
+            return brought[-1]
+
+        monkeypatch.setattr(DataFrame, name, call)
+
+    watch("collect")
+    watch("toPandas")
+    text = random.Random(4).randbytes(500_000).hex()
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    substrings._filter(docs)
+    assert 0 < max(map(len, brought)) <= 4096
+
+
 def test_empty_table(spark):
     assert digests(spark, []) == []
 
