@@ -45,7 +45,9 @@ def numbered_by_version(checked: DataFrame, placed: DataFrame) -> DataFrame:
     totals = running_total(in_order, "_key", "_n", "_before")
     starts = totals.groupBy("version").agg(F.min("_before").alias("_start"))
     purchase_id = F.col("_before") - F.col("_start") + F.col("_mid") - F.col("_first") + 1
-    return rows.join(totals.join(starts, "version"), OBJECT).select("version", purchase_id.alias("purchase_id"), *TYPED_COLUMNS)
+    # Dealt out evenly while each row is there once, not once for every version.
+    placed_rows = rows.repartitionByRange("_mid").join(totals.join(starts, "version"), OBJECT)
+    return placed_rows.select("version", purchase_id.alias("purchase_id"), *TYPED_COLUMNS)
 
 
 def load_monthly_versions(
@@ -67,9 +69,7 @@ def load_monthly_versions(
         return spark.read.schema(rows.schema).parquet(versions.path(folder, table))
 
     store(rejected(checked).join(placed, OBJECT), "quarantine")
-    # Dealt out by version and number, so that a version lies in few files.
-    numbered = numbered_by_version(checked, placed).repartitionByRange("version", "purchase_id")
-    purchases = store(numbered, "purchases")
+    purchases = store(numbered_by_version(checked, placed), "purchases")
     store(valid_purchases_of(purchases, "version"), "valid_purchases")
     versions.switch(spark, *[(str(m), f"{folder}/version={m}") for m in months])
     return [str(m) for m in months]
@@ -90,7 +90,8 @@ def version_changes(spark: SparkSession, target: PurchaseTables, versions: list[
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionAll(part)
-    counts = rows.groupBy("versions", *FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    # All versions of a row come together once; neither of the two sums moves it again.
+    counts = rows.repartition(*FIELDS).groupBy("versions", *FIELDS).agg(F.count(F.lit(1)).alias("n"))
     either = counts.select(F.posexplode("versions").alias("later", "version"), "n", *FIELDS).where(F.col("version").isNotNull())
     copies = F.sum(F.when(F.col("later") == 0, F.col("n")).otherwise(-F.col("n")))
     changed = either.groupBy("version", *FIELDS).agg(copies.alias("copies")).where(F.col("copies") != 0)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -152,6 +153,19 @@ def test_months_stored_at_once_equal_single_loads(spark, sf001):
     assert rows_of(spark.read.parquet(together.valid_purchases)) == rows_of(spark.read.parquet(single.valid_purchases))
 
 
+def test_stored_rows_move_once_to_compare_versions(spark, tmp_path):
+    """One made-up purchase, stored alike in two months."""
+    target = load.PurchaseTables(str(tmp_path))
+    row = ("1", "A", "thing", 1, dt.datetime(2022, 1, 1), Decimal("1.0000"), "7", "France")
+    for month in ("2022-01-01", "2022-02-01"):
+        rows = spark.createDataFrame([(1, *row)], PURCHASES_SCHEMA)
+        target.store(rows, rows.limit(0), month)
+    changes = monthly.version_changes(spark, target, ["2022-01-01", "2022-02-01"])
+    assert [(str(r["version"]), r["copies"]) for r in changes.collect()] == [("2022-01-01", 1)]
+    planned = changes._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert planned.count("Exchange hashpartitioning") == 1
+
+
 # --- command line --------------------------------------------------------------------
 
 
