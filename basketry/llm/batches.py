@@ -25,6 +25,21 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(begin, rows)
 
 
+def stepwise(batches: Iterator[pa.RecordBatch], start: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+    """A task's work, slice by slice; afterwards Arrow's unused memory goes back to the machine.
+
+    Spark keeps a task's Python process for later tasks.  What Arrow holds in
+    reserve there is missing elsewhere on the machine, for as long as the session lasts.
+    """
+
+    def work() -> Iterator[pa.RecordBatch]:
+        step = start()
+        yield from map(step, slices(batches))
+
+    yield from work()
+    pa.default_memory_pool().release_unused()
+
+
 def add_columns(df: DataFrame, inputs: Sequence[str], added: str, start: Callable[[], Compute]) -> DataFrame:
     """``df`` with the columns ``added`` (a DDL string), computed from the columns ``inputs``.
 
@@ -40,28 +55,34 @@ def add_columns(df: DataFrame, inputs: Sequence[str], added: str, start: Callabl
     arrow = to_arrow_schema(schema)
     order = [f.name for f in new.fields]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def begin() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         compute = start()
-        for batch in slices(batches):
+
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             values = compute(*(batch.column(name).to_pylist() for name in inputs))
             made = {name: pa.array(v, arrow.field(name).type) for name, v in zip(order, values, strict=True)}
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [made[f.name] if f.name in made else batch.column(f.name) for f in arrow], schema=arrow
             )
 
-    return df.mapInArrow(run, schema)
+        return step
+
+    return df.mapInArrow(lambda batches: stepwise(batches, begin), schema)
 
 
 def emit_rows(df: DataFrame, inputs: Sequence[str], schema: str, start: Callable[[], Compute]) -> DataFrame:
     """Rows of ``schema`` made from each batch of ``df``: ``start`` as above, returning one list per column."""
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def begin() -> Callable[[pa.RecordBatch], pa.RecordBatch]:
         compute = start()
-        for batch in slices(batches):
+
+        def step(batch: pa.RecordBatch) -> pa.RecordBatch:
             values = compute(*(batch.column(name).to_pylist() for name in inputs))
-            yield pa.RecordBatch.from_arrays(
+            return pa.RecordBatch.from_arrays(
                 [pa.array(v, f.type) for v, f in zip(values, arrow, strict=True)], schema=arrow
             )
 
-    return df.select(*inputs).mapInArrow(run, schema)
+        return step
+
+    return df.select(*inputs).mapInArrow(lambda batches: stepwise(batches, begin), schema)

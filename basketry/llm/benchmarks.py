@@ -211,7 +211,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, edits: float
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_CHARS))
     schema = "doc_id long, item_id long, start long, end long, edits int"
-    found = docs.sparkSession.createDataFrame([], schema)
+    found = docs.sparkSession.sql("SELECT 0L doc_id, 0L item_id, 0L start, 0L `end`, 0 edits WHERE false")
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         if not rows:

@@ -22,6 +22,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -197,9 +198,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     before = F.sum("n").over(Window.partitionBy("size").orderBy("block")) - F.col("n")
     counts = written(counts.withColumn("before", before), "piece-counts")
     lengths = {r["size"]: r["n"] for r in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
-    slots = spark.createDataFrame(
-        _slots(plan_sequences(lengths, capacity)), "slot_size long, first long, last long, sequence long, offset long"
-    )
+    # As an Arrow table the plan needs no Python process on the executors.
+    places = np.array(_slots(plan_sequences(lengths, capacity)), np.int64).reshape(-1, 5)
+    slots = spark.createDataFrame(pa.table(dict(zip(("slot_size", "first", "last", "sequence", "offset"), places.T, strict=True))))
     within = F.row_number().over(Window.partitionBy("size", "block").orderBy("at")) - 1
     ranked = (
         stored.withColumn("within", within)
