@@ -23,6 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,16 +35,18 @@ CAPACITY = 2048
 END_ID = 0
 #: New words after which a task forgets those that it has not met since as many before.
 REMEMBERED = 150_000
-#: Words of letters only that are tokenised in one string.
+#: Words that are tokenised in one string.
 TOGETHER = 64
+#: Stands between words tokenised together; it is one token, which no word without this sign has.
+BETWEEN = "|"
+#: Words of assigned letters and digits and of ASCII signs.
+_PLAIN = re.compile(r"[\w!-{}~]*").fullmatch
 #: A comma or full stop that follows another sign, with which it forms one token; the four separators are signs here.
 _JOINED_SIGN = re.compile(r"[,.](?=\s)(?<=[^\w\s][,.]|[_\x1c-\x1f][,.])")
-#: Documents tokenised at a time, to keep a task's memory small.
-SLICE = 256
 
 
-def words_of(text: str | None) -> list[str]:
-    """Parts of a text that the tokenizer handles one by one: cut at blanks, and before commas and full stops.
+def spaced(text: str | None) -> str:
+    """A text with single blanks between the parts that the tokenizer handles one by one: words, and commas and full stops.
 
     Case is dropped first, as the tokenizer does.  Texts for which that could
     change a token (signs in a row, decomposed letters, a capital sigma, a capital
@@ -51,48 +54,66 @@ def words_of(text: str | None) -> list[str]:
     """
     text = text or ""
     if "\u03a3" in text or "\u0130" in text or not unicodedata.is_normalized("NFC", text) or _JOINED_SIGN.search(text):
-        return text.replace("\n", " ").split(" ")
-    return text.lower().replace("\n", " ").replace(", ", " , ").replace(". ", " . ").split(" ")
+        return text.replace("\n", " ")
+    return text.lower().replace("\n", " ").replace(", ", " , ").replace(". ", " . ")
+
+
+def is_normal(word: str) -> bool:
+    """Whether the tokenizer's normalisation (composed letters, lower case, white space) leaves a word as it is."""
+    return bool(_PLAIN(word)) and word == word.lower() and unicodedata.is_normalized("NFC", word)
 
 
 class WordTokens:
     """Token ids (little-endian unsigned 32-bit) of texts, word by word.
 
     The tokenizer drops white space and never merges across it, so a text's ids
-    are those of its words in order; most words of a text were seen before.
+    are those of its words in order.  Arrow cuts the texts, finds their distinct
+    words and puts the ids together; only words not seen before are tokenised.
     """
 
     def __init__(self, tokenizer_file: str):
         # A task has one core; the tokenizer's own threads would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.normalizer, self.unchanged = self.tokenizer.normalizer, normalizers.Sequence([])
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids[0]
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [words_of(text) for text in texts]
+        words = pc.split_pattern(pa.array(map(spaced, texts), pa.large_string()), " ")
+        distinct = words.values.dictionary_encode()
+        ids = pa.array(self._ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(distinct.indices)
+        _, ends, joined = ids.buffers()
+        ends = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        return [joined[a:b].to_pybytes() if b > a else b"" for a, b in pairwise(ends)]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known, self.before = {}, self.known
         known, before = self.known, self.before
-        new = set().union(*parts).difference(known)
-        seen = new.intersection(before)
-        known.update((word, before[word]) for word in seen)
-        self._learn(new - seen)
-        return [b"".join(map(known.__getitem__, words)) for words in parts]
-
-    def _learn(self, words: set[str]) -> None:
-        """Tokenises words: those of letters many at a time, as each of them is one word to the tokenizer, the others alone."""
-        letters = [word for word in words if word.lower().isalpha()]
-        others = list(words.difference(letters))
+        new = [word for word in words if word not in known]
+        known.update((word, before[word]) for word in new if word in before)
+        self._learn([word for word in new if word not in before])
+        return list(map(known.__getitem__, words))
+
+    def _learn(self, words: list[str]) -> None:
+        """Tokenises words: those that need no normalisation many at a time and without it, the others alone."""
+        normal = list(filter(is_normal, words))
+        others = list(set(words).difference(normal))
+        self.tokenizer.normalizer = self.normalizer
         for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             self.known[word] = array.array("I", found.ids).tobytes()
-        groups = [letters[i : i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
-        for group, found in zip(groups, self.tokenizer.encode_batch(list(map(" ".join, groups)), add_special_tokens=False), strict=True):
-            ids = array.array("I", found.ids).tobytes()
-            ends = (4 * np.cumsum(np.bincount(found.word_ids, minlength=len(group)))).tolist()
-            self.known.update(zip(group, [ids[a:b] for a, b in pairwise([0, *ends])], strict=True))
+        self.tokenizer.normalizer = self.unchanged
+        groups = [normal[i : i + TOGETHER] for i in range(0, len(normal), TOGETHER)]
+        joined = [f" {BETWEEN} ".join([*group, ""]) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(joined, add_special_tokens=False), strict=True):
+            ids = np.array(found.ids, np.uint32)
+            ends = (4 * np.flatnonzero(ids == self.between)).tolist()
+            ids = ids.tobytes()
+            self.known.update(zip(group, [ids[a:b] for a, b in zip([0, *(end + 4 for end in ends)], ends)], strict=True))
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -109,12 +130,11 @@ def tokenize_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAP
 
         def compute(doc_ids, texts):
             rows = []
-            for at in range(0, len(texts), SLICE):
-                for doc_id, ids in zip(doc_ids[at : at + SLICE], words.encode(texts[at : at + SLICE]), strict=True):
-                    ids += end
-                    for piece, cut in enumerate(range(0, len(ids), 4 * capacity)):
-                        part = ids[cut : cut + 4 * capacity]
-                        rows.append((doc_id, piece, cut // 4, len(part) // 4, part))
+            for doc_id, ids in zip(doc_ids, words.encode(texts), strict=True):
+                ids += end
+                for piece, cut in enumerate(range(0, len(ids), 4 * capacity)):
+                    part = ids[cut : cut + 4 * capacity]
+                    rows.append((doc_id, piece, cut // 4, len(part) // 4, part))
             return zip(*rows, strict=True) if rows else ([], [], [], [], [])
 
         return compute
